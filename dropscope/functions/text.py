@@ -43,9 +43,20 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _may_need_strip(col: Column) -> Column:
+    """True unless both end characters are printable ASCII (no white space).
+
+    Comparing one-character strings is a byte comparison, far cheaper than a
+    set-based trim, and most raw values have nothing to strip.
+    """
+    first, last = F.substring(col, 1, 1), F.substring(col, -1, 1)
+    return (first <= F.lit(" ")) | (last <= F.lit(" ")) | (first > F.lit("~")) | (last > F.lit("~"))
+
+
 def strip(c: ColumnOrName) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
+    col = _col(c)
+    return F.when(_may_need_strip(col), F.btrim(col, F.lit(UNICODE_WHITESPACE))).otherwise(col)
 
 
 def normalize_key(c: ColumnOrName) -> Column:

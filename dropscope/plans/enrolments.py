@@ -39,15 +39,18 @@ def typed_enrolments(enrolment_rows: DataFrame) -> DataFrame:
 
 
 def distinct_typed_enrolments(enrolment_rows: DataFrame) -> DataFrame:
-    """Typed enrolment rows of all students, each source row once."""
-    return distinct_source_rows(typed_enrolments(enrolment_rows))
+    """Typed enrolment rows of all students, each source row once.
+
+    Raw rows are de-duplicated before parsing, so parsing runs after the
+    shuffle (in parallel, once per source row) instead of on every copy.
+    """
+    return typed_enrolments(distinct_source_rows(enrolment_rows))
 
 
 def cohort_enrolment_rows(enrolment_rows: DataFrame, student_records: DataFrame) -> DataFrame:
     """Typed, de-duplicated enrolment rows of cohort students (with term text)."""
-    typed = typed_enrolments(enrolment_rows).where(F.col("id_discente").isNotNull())
-    in_cohort = typed.join(cohort_keys(student_records), "id_discente", "left_semi")
-    return distinct_source_rows(in_cohort)
+    typed = distinct_typed_enrolments(enrolment_rows).where(F.col("id_discente").isNotNull())
+    return typed.join(cohort_keys(student_records), "id_discente", "left_semi")
 
 
 def cohort_enrolments(enrolment_rows: DataFrame, student_records: DataFrame) -> DataFrame:
