@@ -466,6 +466,52 @@ def admission_year_backtest(spark: SparkSession, folder: str) -> DataFrame:
         results, "test_year int, train_rows bigint, test_rows bigint, accuracy double")
 
 
+def per_student_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-feature contributions for active students at or above 0.5 risk."""
+    f = fitted_dropout_model(spark, folder)
+    return mdl.occlusion_contributions(f.model, _candidates(spark, folder))
+
+
+def same_person_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return stu.same_person_candidates(_records(spark, folder).student_records)
+
+
+def dropout_risk_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the active students as of every extract and keep the history.
+
+    Each extract time is one step: records known then (extracts up to it,
+    enrolment terms up to its term, status changes recorded before it) give
+    point-in-time features, the trained model scores the active students,
+    and the scores are written under the step's id. Steps already written
+    are skipped, so a stopped run resumes.
+    """
+    from dropscope.functions.text import parse_int
+    from dropscope.streaming import incremental, log_table
+
+    f = fitted_dropout_model(spark, folder)
+    r = _records(spark, folder)
+    path = job_dir(spark, "risk_history", _folder_key(folder))
+    times = sorted(row[0] for row in r.student_records.select("extracted_at").distinct().collect())
+    done = incremental.processed_batches(spark, path)
+    for step, at in enumerate(times):
+        if step in done:
+            continue
+        term = at.year * 10 + (1 if at.month < 8 else 2)
+        known = r.student_records.where(F.col("extracted_at") <= F.lit(at))
+        cohort = stu.student_cohort(known)
+        rows = enr.cohort_enrolment_rows(r.enrolment_rows, known).where(
+            parse_int("ano") * 10 + parse_int("periodo") <= term)
+        status_rows = st.cohort_status_rows(
+            r.status_changes.where(F.col("recorded_at") <= F.lit(at)), known)
+        labelled = feat.labelled_features(cohort, rows, status_rows, keep=("status", "id_curso"))
+        scored = f.model.score(mdl.active_candidates(labelled)).select(
+            "id_discente", F.lit(at).alias("scored_at"), "id_curso", "probability", "prediction")
+        log_table.write_batch(scored, step, f"{path}/scores")
+        spark.createDataFrame([(step,)], "batch_id int").write.mode("append").parquet(
+            f"{path}/processed")
+    return log_table.read_all(spark, f"{path}/scores")
+
+
 def forest_hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     training = training_table(spark, folder)
     train = mdl.split_sides(training)[0]

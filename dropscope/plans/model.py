@@ -321,3 +321,39 @@ def cross_validated_grid(training: DataFrame, train: DataFrame, num_trees=(50, 1
         F.avg("acc").alias("cv_accuracy"))
     best = Window.orderBy(F.desc("cv_accuracy"), "num_trees", "max_depth")
     return per_point.withColumn("best", F.row_number().over(best) == 1)
+
+
+def occlusion_contributions(model: DropoutModel, rows: DataFrame,
+                            min_probability: float = 0.5) -> DataFrame:
+    """Per-feature contributions to each row's dropout probability.
+
+    A feature's contribution is the row's probability minus the probability
+    with that feature replaced by its train mean, so the model is queried
+    once per (row, feature) pair. The expansion is a fixed factor (one copy
+    per model feature plus the original), and the per-row window that pairs
+    each copy with its original spans exactly those copies. Only rows whose
+    probability is at least ``min_probability`` are reported.
+    """
+    feats = list(model.features)
+    encoded = model.prep.encode(rows.select("id_discente", *feats))
+    copies = encoded.select(
+        "id_discente", *feats,
+        F.explode(F.array(F.lit(None).cast("string"), *[F.lit(f) for f in feats]))
+        .alias("feature"))
+    value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in feats])
+    occluded = copies.select(
+        "id_discente", "feature", value.alias("value"),
+        *[F.when(F.col("feature") == f, F.lit(model.prep.stats[f][0]))
+          .otherwise(F.col(f).cast("double")).alias(f) for f in feats])
+    scored = model.classifier.transform(
+        _assembled(model.prep.scale(occluded, model.features), model.features))
+    prob = vector_to_array("probability")[1]
+    per_row = Window.partitionBy("id_discente")
+    with_base = scored.select("id_discente", "feature", "value", prob.alias("_p")).withColumn(
+        "probability", F.max(F.when(F.col("feature").isNull(), F.col("_p"))).over(per_row))
+    contributions = (with_base.where(F.col("feature").isNotNull()
+                                     & (F.col("probability") >= min_probability))
+                     .withColumn("contribution", F.col("probability") - F.col("_p")))
+    order = Window.partitionBy("id_discente").orderBy(F.desc(F.abs("contribution")), "feature")
+    return contributions.select("id_discente", "probability", "feature", "value",
+                                "contribution", F.row_number().over(order).alias("rank"))
