@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dropscope.functions.text import strip
 from dropscope.operators.metrics import accuracy, classification_report
+from dropscope.operators.ranking import rank_within
 from dropscope.plans.features import LABEL
 
 CATEGORICAL = ("sexo", "raca")
@@ -262,10 +263,13 @@ def active_candidates(training_with_status: DataFrame) -> DataFrame:
 
 
 def risk_scores(model: DropoutModel, candidates: DataFrame) -> DataFrame:
-    """Dropout probability of each candidate and its rank within its course."""
+    """Dropout probability of each candidate and its exact rank within its
+    course (1 highest, ties by key), ranked without sorting a whole course
+    in one task."""
     scored = model.score(candidates).select("id_discente", "id_curso", "probability")
-    order = Window.partitionBy("id_curso").orderBy(F.desc("probability"), "id_discente")
-    return scored.withColumn("course_rank", F.row_number().over(order))
+    ranked = rank_within(scored, "id_curso", [F.desc("probability"), F.col("id_discente")],
+                         name="course_rank")
+    return ranked.select("id_discente", "id_curso", "probability", "course_rank")
 
 
 def top_risk_per_course(model: DropoutModel, candidates: DataFrame,
