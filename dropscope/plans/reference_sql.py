@@ -192,3 +192,167 @@ FROM grid g LEFT JOIN training t
  AND CASE WHEN t.disciplina_reprovada > t.disciplina_aprovada THEN 1 ELSE 0 END = g.prediction
 GROUP BY g.label, g.prediction
 """
+
+CURRENT_STUDENTS_SQL = f"""
+WITH keyed AS (
+  SELECT DISTINCT lower(trim(id_discente, {WS})) AS k, * EXCLUDE (id_discente)
+  FROM student_records
+),
+extracts AS (SELECT k, count(DISTINCT extracted_at) AS n_extracts FROM keyed GROUP BY k),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY k
+      ORDER BY extracted_at DESC, src_file DESC, src_line DESC) AS rn
+    FROM keyed WHERE k IS NOT NULL) WHERE rn = 1
+)
+SELECT l.k AS id_discente, l.* EXCLUDE (k), x.n_extracts
+FROM latest l JOIN extracts x USING (k)
+"""
+
+ORPHAN_ENROLMENTS_BY_FILE_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT lower(trim(id_discente, {WS})) AS k FROM student_records
+  WHERE id_discente IS NOT NULL
+),
+rows AS (
+  SELECT src_file, lower(trim(discente, {WS})) AS k,
+         discente IS NULL OR trim(discente, {WS}) = '' AS null_key
+  FROM enrolment_rows
+),
+flagged AS (
+  SELECT r.src_file, r.k, r.null_key,
+         NOT r.null_key AND known.k IS NULL AS orphan
+  FROM rows r LEFT JOIN known ON r.k = known.k
+)
+SELECT src_file, count(*) AS total_rows,
+       count(*) FILTER (WHERE null_key) AS null_key_rows,
+       count(*) FILTER (WHERE orphan) AS orphan_rows,
+       count(DISTINCT k) FILTER (WHERE orphan) AS orphan_keys
+FROM flagged GROUP BY src_file
+"""
+
+# Distinct enrolment rows of every student, typed as the cohort enrolments are.
+ALL_ENROLMENTS = f"""
+enr AS (
+  SELECT *, lower(trim(discente, {WS})) AS k, upper(trim(descricao, {WS})) AS u
+  FROM (SELECT DISTINCT * FROM enrolment_rows)
+),
+typed AS (
+  SELECT k, id_turma, descricao, {_CATEGORY} AS categoria,
+    {_num("replace(media_final, ',', '.')")} AS media_final,
+    {_num("numero_total_faltas")} AS numero_total_faltas,
+    CASE WHEN reposicao = 'True' THEN 1 ELSE 0 END AS reposicao,
+    ano, periodo, src_file, src_line
+  FROM enr
+)"""
+
+COHORT_ENROLMENTS_SQL = f"""
+WITH {CURRENT_ROWS}, {ALL_ENROLMENTS}
+SELECT k AS id_discente, id_turma, descricao, categoria, media_final,
+       numero_total_faltas, CAST(reposicao AS INTEGER) AS reposicao, src_file, src_line
+FROM typed WHERE k IN (SELECT k FROM cohort)
+"""
+
+OUTCOME_CATEGORY_COUNTS_SQL = f"""
+WITH {ALL_ENROLMENTS}
+SELECT trim(ano, {WS}) AS ano, trim(periodo, {WS}) AS periodo, categoria,
+       count(*) AS rows, count(DISTINCT id_turma) AS sections, count(DISTINCT k) AS students
+FROM typed GROUP BY ALL
+"""
+
+ABSENCE_BY_OUTCOME_SQL = f"""
+WITH {ALL_ENROLMENTS}
+SELECT categoria, count(*) AS rows, count(numero_total_faltas) AS with_absences,
+       avg(numero_total_faltas) AS mean_absences, max(numero_total_faltas) AS max_absences
+FROM typed GROUP BY categoria
+"""
+
+SECTION_OUTCOME_STATS_SQL = f"""
+WITH {ALL_ENROLMENTS},
+per AS (
+  SELECT id_turma, count(*) AS rows, count(DISTINCT k) AS students,
+         count(*) FILTER (WHERE categoria = 'aprovada') AS aprovada,
+         count(*) FILTER (WHERE categoria = 'reprovada') AS reprovada,
+         count(*) FILTER (WHERE categoria = 'trancada') AS trancada,
+         avg(media_final) AS mean_grade
+  FROM typed WHERE id_turma IS NOT NULL GROUP BY id_turma
+)
+SELECT per.id_turma, s.codigo_componente, rows, students, aprovada, reprovada, trancada,
+       mean_grade,
+       CASE WHEN aprovada + reprovada > 0
+            THEN CAST(reprovada AS DOUBLE) / (aprovada + reprovada) END AS fail_rate
+FROM per LEFT JOIN sections s USING (id_turma)
+"""
+
+COMPONENT_FAILURE_TOP20_SQL = f"""
+WITH {ALL_ENROLMENTS},
+per AS (
+  SELECT s.codigo_componente,
+         count(DISTINCT t.k) FILTER (WHERE t.categoria IN ('aprovada', 'reprovada')) AS students,
+         count(*) FILTER (WHERE t.categoria IN ('aprovada', 'reprovada')) AS graded,
+         count(*) FILTER (WHERE t.categoria = 'reprovada') AS failed
+  FROM typed t JOIN sections s ON t.id_turma = s.id_turma
+  GROUP BY s.codigo_componente
+),
+ranked AS (
+  SELECT codigo_componente, students, graded, CAST(failed AS DOUBLE) / graded AS fail_rate,
+         CAST(row_number() OVER (ORDER BY CAST(failed AS DOUBLE) / graded DESC,
+                                 codigo_componente) AS INTEGER) AS rank
+  FROM per WHERE students >= 30
+)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+ENROLMENT_QUARANTINE_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT lower(trim(id_discente, {WS})) AS k FROM student_records
+  WHERE id_discente IS NOT NULL
+),
+checked AS (
+  SELECT e.src_file, e.src_line, e.discente,
+    CASE
+      WHEN e.discente IS NULL OR trim(e.discente, {WS}) = '' THEN 'null_student'
+      WHEN known.k IS NULL THEN 'unknown_student'
+      WHEN e.id_turma IS NULL THEN 'null_section'
+      WHEN e.media_final IS NOT NULL AND trim(e.media_final, {WS}) <> ''
+           AND {_num("replace(e.media_final, ',', '.')")} IS NULL THEN 'bad_grade'
+      WHEN e.numero_total_faltas IS NOT NULL AND {_num("e.numero_total_faltas")} IS NULL
+        THEN 'bad_absences'
+    END AS reason
+  FROM enrolment_rows e LEFT JOIN known ON lower(trim(e.discente, {WS})) = known.k
+)
+SELECT src_file, src_line, discente, reason, count(*) AS n
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+KEY_SPELLING_VARIANTS_SQL = f"""
+WITH raw AS (
+  SELECT id_discente AS r, 's' AS t FROM student_records
+  UNION ALL SELECT discente, 'e' FROM enrolment_rows
+  UNION ALL SELECT id_discente, 'c' FROM status_changes
+)
+SELECT lower(trim(r, {WS})) AS id_discente, count(DISTINCT r) AS spellings,
+       bool_or(t = 's') AS in_students, bool_or(t = 'e') AS in_enrolments,
+       bool_or(t = 'c') AS in_status
+FROM raw WHERE r IS NOT NULL GROUP BY 1 HAVING count(DISTINCT r) > 1
+"""
+
+COURSE_INTAKE_VS_SEATS_SQL = f"""
+WITH {CURRENT_ROWS},
+per AS (
+  SELECT id_curso, {_int("ano_ingresso")} AS ano_ingresso, count(*) AS admitted
+  FROM cohort WHERE id_curso IS NOT NULL AND {_int("ano_ingresso")} IS NOT NULL
+  GROUP BY ALL
+)
+SELECT per.id_curso AS course_id, per.ano_ingresso, c.course_name, c.vagas, per.admitted,
+       CASE WHEN c.vagas <> 0 THEN CAST(per.admitted AS DOUBLE) / c.vagas END AS fill_rate
+FROM per LEFT JOIN courses c ON per.id_curso = c.course_id
+"""
+
+DROPOUT_RATE_BY_ADMISSION_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL})
+SELECT ano_ingresso, periodo_ingresso, count(*) AS students,
+       CAST(sum(aluno_evadio) AS BIGINT) AS dropouts,
+       CAST(sum(aluno_evadio) AS DOUBLE) / count(*) AS rate
+FROM training GROUP BY ALL
+"""

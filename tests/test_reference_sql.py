@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,17 +23,39 @@ CASES = {
     "section_capacity_use": (jobs.section_capacity_use, ref.SECTION_CAPACITY_USE_SQL),
     "training_table": (jobs.training_table, ref.TRAINING_TABLE_SQL),
     "rule_confusion_matrix": (jobs.rule_confusion_matrix, ref.RULE_CONFUSION_MATRIX_SQL),
+    "current_students": (jobs.current_students, ref.CURRENT_STUDENTS_SQL),
+    "orphan_enrolments_by_file": (jobs.orphan_enrolments_by_file,
+                                  ref.ORPHAN_ENROLMENTS_BY_FILE_SQL),
+    "cohort_enrolments": (jobs.cohort_enrolments, ref.COHORT_ENROLMENTS_SQL),
+    "outcome_category_counts": (jobs.outcome_category_counts, ref.OUTCOME_CATEGORY_COUNTS_SQL),
+    "absence_by_outcome": (jobs.absence_by_outcome, ref.ABSENCE_BY_OUTCOME_SQL),
+    "section_outcome_stats": (jobs.section_outcome_stats, ref.SECTION_OUTCOME_STATS_SQL),
+    "component_failure_top20": (jobs.component_failure_top20, ref.COMPONENT_FAILURE_TOP20_SQL),
+    "enrolment_quarantine": (jobs.enrolment_quarantine, ref.ENROLMENT_QUARANTINE_SQL),
+    "key_spelling_variants": (jobs.key_spelling_variants, ref.KEY_SPELLING_VARIANTS_SQL),
+    "course_intake_vs_seats": (jobs.course_intake_vs_seats, ref.COURSE_INTAKE_VS_SEATS_SQL),
+    "dropout_rate_by_admission": (jobs.dropout_rate_by_admission,
+                                  ref.DROPOUT_RATE_BY_ADMISSION_SQL),
 }
 
 
 def _norm(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return value
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else str(v)) for v in row)
+    return tuple((v is None, "" if v is None else
+                  f"{v:.4f}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -55,4 +78,5 @@ def test_job_matches_reference_sql(spark, duck, medium, name):
     assert got_df.columns == columns
     got = sorted((tuple(_norm(v) for v in row) for row in got_df.collect()), key=_key)
     assert len(got) == len(want)
-    assert got == want
+    for got_row, want_row in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(got_row, want_row)), (got_row, want_row)
