@@ -356,3 +356,107 @@ SELECT ano_ingresso, periodo_ingresso, count(*) AS students,
        CAST(sum(aluno_evadio) AS DOUBLE) / count(*) AS rate
 FROM training GROUP BY ALL
 """
+
+
+def _fold(expr: str) -> str:
+    """Stripped, upper-cased, accents removed and other non-ASCII dropped."""
+    return (f"regexp_replace(strip_accents(upper(trim({expr}, {WS}))), "
+            f"'[^\\x00-\\x7F]', '', 'g')")
+
+
+def _change_date(expr: str) -> str:
+    t = f"trim({expr}, {WS})"
+    return f"""CASE
+      WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE)
+      WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+        THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)
+    END"""
+
+
+STATUS_DATE_PARSE_SQL = f"""
+SELECT src_file, src_line, lower(trim(id_discente, {WS})) AS id_discente,
+       {_fold("situacao")} AS situacao_norm,
+       {_int("ano_alteracao_situacao")} AS change_year,
+       {_int("periodo_alteracao_situacao")} AS change_term,
+       {_change_date("data_alteracao_situacao")} AS change_date, recorded_at
+FROM (SELECT DISTINCT * FROM status_changes)
+"""
+
+# Distinct status changes of cohort students, folded and dated.
+COHORT_STATUS = f"""
+hist AS (
+  SELECT lower(trim(id_discente, {WS})) AS k, {_fold("situacao")} AS situacao,
+         coalesce(trim(ano_alteracao_situacao, {WS}), 'nan') || '.'
+           || coalesce(trim(periodo_alteracao_situacao, {WS}), 'nan') AS semestre,
+         ano_alteracao_situacao AS ano, periodo_alteracao_situacao AS periodo,
+         data_alteracao_situacao, {_change_date("data_alteracao_situacao")} AS change_date,
+         recorded_at, src_file, src_line
+  FROM (SELECT DISTINCT * FROM status_changes)
+  WHERE lower(trim(id_discente, {WS})) IN (SELECT k FROM cohort)
+)"""
+
+COHORT_STATUS_HISTORY_SQL = f"""
+WITH {CURRENT_ROWS}, {COHORT_STATUS}
+SELECT k AS id_discente, situacao, semestre, data_alteracao_situacao, recorded_at,
+       src_file, src_line
+FROM hist
+"""
+
+LATEST_STATUS = f"""
+latest AS (
+  SELECT k, situacao, change_date, n_changes FROM (
+    SELECT *, count(*) OVER (PARTITION BY k) AS n_changes,
+           row_number() OVER (PARTITION BY k ORDER BY change_date IS NULL DESC,
+             change_date DESC, recorded_at DESC, src_file DESC, src_line DESC) AS rn
+    FROM hist) WHERE rn = 1
+)"""
+
+LATEST_STATUS_PER_STUDENT_SQL = f"""
+WITH {CURRENT_ROWS}, {COHORT_STATUS}, {LATEST_STATUS}
+SELECT k AS id_discente, situacao, change_date, n_changes FROM latest
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH {CURRENT_ROWS}, {COHORT_STATUS},
+steps AS (
+  SELECT k, lag(situacao) OVER w AS from_status, situacao AS to_status,
+         row_number() OVER w AS pos
+  FROM hist
+  WINDOW w AS (PARTITION BY k ORDER BY change_date NULLS LAST, recorded_at, src_file, src_line)
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT k) AS students
+FROM steps WHERE pos > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY ALL
+"""
+
+STATUS_HISTORY_GAPS_SQL = f"""
+WITH {CURRENT_ROWS}, {COHORT_STATUS},
+idx AS (
+  SELECT k, {_int("ano")} * 2 + {_int("periodo")} - 1 AS i FROM hist
+  WHERE {_int("ano")} IS NOT NULL AND {_int("periodo")} IS NOT NULL
+),
+per AS (
+  SELECT k, min(i) AS first_index, max(i) AS last_index, count(DISTINCT i) AS present
+  FROM idx GROUP BY k
+)
+SELECT k AS id_discente, first_index, last_index, present,
+       last_index - first_index + 1 - present AS missing
+FROM per WHERE last_index - first_index + 1 - present > 0
+"""
+
+STATUS_DISAGREEMENT_SQL = f"""
+WITH {CURRENT_ROWS}, {COHORT_STATUS}, {LATEST_STATUS},
+both_sides AS (
+  SELECT c.k, c.status, l.situacao AS latest_situacao,
+         coalesce(contains(upper(c.status), 'CANCELADO')
+                  OR contains(upper(c.status), 'DESISTENCIA'), false) AS record_dropout,
+         coalesce(contains(l.situacao, 'CANCELADO')
+                  OR contains(l.situacao, 'DESISTENCIA'), false) AS history_dropout
+  FROM cohort c JOIN latest l ON c.k = l.k
+)
+SELECT k AS id_discente, status, latest_situacao, record_dropout, history_dropout
+FROM both_sides WHERE record_dropout <> history_dropout
+"""

@@ -36,6 +36,13 @@ CASES = {
     "course_intake_vs_seats": (jobs.course_intake_vs_seats, ref.COURSE_INTAKE_VS_SEATS_SQL),
     "dropout_rate_by_admission": (jobs.dropout_rate_by_admission,
                                   ref.DROPOUT_RATE_BY_ADMISSION_SQL),
+    "status_date_parse": (jobs.status_date_parse, ref.STATUS_DATE_PARSE_SQL),
+    "cohort_status_history": (jobs.cohort_status_history, ref.COHORT_STATUS_HISTORY_SQL),
+    "latest_status_per_student": (jobs.latest_status_per_student,
+                                  ref.LATEST_STATUS_PER_STUDENT_SQL),
+    "status_transitions": (jobs.status_transitions, ref.STATUS_TRANSITIONS_SQL),
+    "status_history_gaps": (jobs.status_history_gaps, ref.STATUS_HISTORY_GAPS_SQL),
+    "status_disagreement": (jobs.status_disagreement, ref.STATUS_DISAGREEMENT_SQL),
 }
 
 
