@@ -460,3 +460,158 @@ both_sides AS (
 SELECT k AS id_discente, status, latest_situacao, record_dropout, history_dropout
 FROM both_sides WHERE record_dropout <> history_dropout
 """
+
+STATUS_ROWS = f"""
+parsed AS (
+  SELECT src_file, src_line, lower(trim(id_discente, {WS})) AS k,
+         {_fold("situacao")} AS situacao_norm,
+         {_change_date("data_alteracao_situacao")} AS change_date, recorded_at
+  FROM (SELECT DISTINCT * FROM status_changes)
+)"""
+
+SUSPENSION_PERIODS_SQL = f"""
+WITH {STATUS_ROWS},
+ordered AS (
+  SELECT *, coalesce(situacao_norm = 'TRANCADO', false) AS tr,
+         row_number() OVER (PARTITION BY k
+           ORDER BY change_date, recorded_at, src_file, src_line) AS rn
+  FROM parsed WHERE k IS NOT NULL AND change_date IS NOT NULL
+),
+islands AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY k, tr ORDER BY rn) AS grp FROM ordered
+),
+periods AS (
+  SELECT k, grp, min(rn) AS first_rn, max(rn) AS last_rn, count(*) AS changes
+  FROM islands WHERE tr GROUP BY k, grp
+)
+SELECT p.k AS id_discente, s.src_file AS start_src_file, s.src_line AS start_src_line,
+       s.change_date AS start_date, e.change_date AS end_date,
+       CAST(e.change_date - s.change_date AS INTEGER) AS days, p.changes
+FROM periods p
+JOIN ordered s ON s.k = p.k AND s.rn = p.first_rn
+LEFT JOIN ordered e ON e.k = p.k AND e.rn = p.last_rn + 1
+"""
+
+STATUS_VOCABULARY_SQL = f"""
+WITH raw AS (
+  SELECT 'student_records' AS source, status AS r FROM student_records
+  UNION ALL SELECT 'status_changes', situacao FROM status_changes
+)
+SELECT source, {_fold("r")} AS folded, count(*) AS rows, count(DISTINCT r) AS raw_variants,
+       coalesce(bool_or(contains(upper(r), 'CANCELADO') OR contains(upper(r), 'DESISTENCIA')),
+                false) AS label_dropout,
+       coalesce(bool_or(contains({_fold("r")}, 'CANCELADO')
+                        OR contains({_fold("r")}, 'DESISTENCIA')), false) AS folded_dropout
+FROM raw GROUP BY ALL
+"""
+
+TIME_TO_DROPOUT_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}), {CURRENT_ROWS}, {COHORT_STATUS},
+drops AS (
+  SELECT k, {_int("ano")} AS y, {_int("periodo")} AS t,
+         {_int("ano")} * 2 + {_int("periodo")} - 1 AS i
+  FROM hist
+  WHERE (contains(situacao, 'CANCELADO') OR contains(situacao, 'DESISTENCIA'))
+    AND {_int("ano")} IS NOT NULL AND {_int("periodo")} IS NOT NULL
+),
+first_drop AS (
+  SELECT k, arg_min(y, i) AS y, arg_min(t, i) AS t, min(i) AS i FROM drops GROUP BY k
+)
+SELECT tr.id_discente, f.y AS first_dropout_year, f.t AS first_dropout_term,
+       f.i - (tr.ano_ingresso * 2 + tr.periodo_ingresso - 1) AS terms_to_dropout
+FROM training tr JOIN first_drop f ON tr.id_discente = f.k
+WHERE tr.aluno_evadio = 1
+"""
+
+# Cohort enrolment rows with a readable term, and the term index.
+COHORT_TERMS = f"""
+terms AS (
+  SELECT *, {_int("ano")} AS y, {_int("periodo")} AS p,
+         {_int("ano")} * 2 + {_int("periodo")} - 1 AS ti
+  FROM typed
+  WHERE k IN (SELECT k FROM cohort)
+    AND {_int("ano")} IS NOT NULL AND {_int("periodo")} IS NOT NULL
+)"""
+
+RETENTION_MATRIX_SQL = f"""
+WITH {CURRENT_ROWS}, {ALL_ENROLMENTS}, {COHORT_TERMS},
+admitted AS (
+  SELECT k, {_int("ano_ingresso")} AS y,
+         {_int("ano_ingresso")} * 2 + {_int("periodo_ingresso")} - 1 AS ai
+  FROM cohort
+  WHERE {_int("ano_ingresso")} IS NOT NULL AND {_int("periodo_ingresso")} IS NOT NULL
+),
+sizes AS (SELECT y, count(*) AS cohort_size FROM admitted GROUP BY y),
+grid AS (SELECT y, CAST(k AS INTEGER) AS k FROM sizes, range(10) r(k)),
+present AS (
+  SELECT a.y, CAST(t.ti - a.ai AS INTEGER) AS k, count(DISTINCT a.k) AS enrolled
+  FROM admitted a JOIN (SELECT DISTINCT k, ti FROM terms) t ON a.k = t.k
+  WHERE t.ti - a.ai BETWEEN 0 AND 9 GROUP BY ALL
+)
+SELECT g.y AS ano_ingresso, g.k, s.cohort_size, coalesce(p.enrolled, 0) AS enrolled,
+       CAST(coalesce(p.enrolled, 0) AS DOUBLE) / s.cohort_size AS share
+FROM grid g JOIN sizes s USING (y) LEFT JOIN present p USING (y, k)
+"""
+
+STUDENT_TERM_HISTORY_SQL = f"""
+WITH {CURRENT_ROWS}, {ALL_ENROLMENTS}, {COHORT_TERMS},
+per AS (
+  SELECT k, y, p, ti, count(DISTINCT id_turma) AS sections,
+         count(*) FILTER (WHERE categoria = 'aprovada') AS passed,
+         count(*) FILTER (WHERE categoria = 'reprovada') AS failed,
+         sum(media_final) AS gs, count(media_final) AS gn
+  FROM terms GROUP BY k, y, p, ti
+)
+SELECT k AS id_discente, y AS ano, p AS periodo, sections, passed, failed,
+       CASE WHEN gn > 0 THEN gs / gn END AS term_mean,
+       CAST(sum(passed) OVER w AS BIGINT) AS cum_passed,
+       CASE WHEN sum(gn) OVER w > 0 THEN sum(gs) OVER w / sum(gn) OVER w END AS cum_mean
+FROM per
+WINDOW w AS (PARTITION BY k ORDER BY ti ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+LONGEST_FAILURE_STREAK_SQL = f"""
+WITH {CURRENT_ROWS}, {ALL_ENROLMENTS}, {COHORT_TERMS},
+per_term AS (
+  SELECT k, ti, any_value(y * 10 + p) AS code, bool_or(categoria = 'reprovada') AS failing
+  FROM terms GROUP BY k, ti
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY ti)
+            - row_number() OVER (PARTITION BY k, failing ORDER BY ti) AS grp
+  FROM per_term
+),
+streaks AS (
+  SELECT k, count(*) AS len, arg_min(code, ti) AS start, min(ti) AS first_ti
+  FROM ordered WHERE failing GROUP BY k, grp
+),
+best AS (
+  SELECT k, max(len) AS longest, arg_min(start, (-len, first_ti)) AS start
+  FROM streaks GROUP BY k
+)
+SELECT t.k AS id_discente, count(*) AS terms, count(*) FILTER (WHERE failing) AS failing_terms,
+       CAST(coalesce(any_value(b.longest), 0) AS INTEGER) AS longest_streak,
+       CAST(any_value(b.start) AS INTEGER) AS streak_start
+FROM per_term t LEFT JOIN best b ON t.k = b.k GROUP BY t.k
+"""
+
+RETAKE_PASS_RATE_SQL = f"""
+WITH {CURRENT_ROWS}, {ALL_ENROLMENTS}, {COHORT_TERMS},
+comp AS (
+  SELECT t.k, s.codigo_componente AS c, t.ti, t.categoria
+  FROM terms t JOIN sections s ON t.id_turma = s.id_turma
+),
+failed AS (
+  SELECT k, c, min(ti) AS first_fail FROM comp WHERE categoria = 'reprovada' GROUP BY k, c
+),
+outcome AS (
+  SELECT f.k, f.c, bool_or(p.k IS NOT NULL) AS later
+  FROM failed f LEFT JOIN comp p
+    ON p.k = f.k AND p.c = f.c AND p.categoria = 'aprovada' AND p.ti > f.first_fail
+  GROUP BY f.k, f.c
+)
+SELECT c AS codigo_componente, count(*) AS failed_students,
+       count(*) FILTER (WHERE later) AS later_passed,
+       CAST(count(*) FILTER (WHERE later) AS DOUBLE) / count(*) AS pass_rate
+FROM outcome GROUP BY c
+"""

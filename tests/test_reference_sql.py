@@ -43,6 +43,13 @@ CASES = {
     "status_transitions": (jobs.status_transitions, ref.STATUS_TRANSITIONS_SQL),
     "status_history_gaps": (jobs.status_history_gaps, ref.STATUS_HISTORY_GAPS_SQL),
     "status_disagreement": (jobs.status_disagreement, ref.STATUS_DISAGREEMENT_SQL),
+    "suspension_periods": (jobs.suspension_periods, ref.SUSPENSION_PERIODS_SQL),
+    "status_vocabulary": (jobs.status_vocabulary, ref.STATUS_VOCABULARY_SQL),
+    "time_to_dropout": (jobs.time_to_dropout, ref.TIME_TO_DROPOUT_SQL),
+    "retention_matrix": (jobs.retention_matrix, ref.RETENTION_MATRIX_SQL),
+    "student_term_history": (jobs.student_term_history, ref.STUDENT_TERM_HISTORY_SQL),
+    "longest_failure_streak": (jobs.longest_failure_streak, ref.LONGEST_FAILURE_STREAK_SQL),
+    "retake_pass_rate": (jobs.retake_pass_rate, ref.RETAKE_PASS_RATE_SQL),
 }
 
 
