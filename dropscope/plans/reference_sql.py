@@ -615,3 +615,129 @@ SELECT c AS codigo_componente, count(*) AS failed_students,
        CAST(count(*) FILTER (WHERE later) AS DOUBLE) / count(*) AS pass_rate
 FROM outcome GROUP BY c
 """
+
+GRADE_HISTOGRAM_BY_COMPONENT_SQL = f"""
+WITH {ALL_ENROLMENTS}
+SELECT s.codigo_componente,
+       CAST(least(greatest(floor(t.media_final), 0), 10) AS INTEGER) AS bin, count(*) AS n
+FROM typed t JOIN sections s ON t.id_turma = s.id_turma
+WHERE t.media_final IS NOT NULL
+GROUP BY ALL
+"""
+
+TERM_OUTCOME_TREND_SQL = f"""
+WITH {ALL_ENROLMENTS}
+SELECT {_int("ano")} AS ano, {_int("periodo")} AS periodo, count(*) AS rows,
+       CASE WHEN count(*) FILTER (WHERE categoria IN ('aprovada', 'reprovada')) > 0
+            THEN CAST(count(*) FILTER (WHERE categoria = 'reprovada') AS DOUBLE)
+                 / count(*) FILTER (WHERE categoria IN ('aprovada', 'reprovada')) END
+         AS fail_rate,
+       CAST(count(*) FILTER (WHERE categoria = 'trancada') AS DOUBLE) / count(*)
+         AS withdraw_rate,
+       avg(media_final) AS mean_grade,
+       {_int("ano")} IN (2020, 2021) AS pandemic
+FROM typed
+WHERE {_int("ano")} IS NOT NULL AND {_int("periodo")} IS NOT NULL
+GROUP BY ALL
+"""
+
+CO_ENROLLED_COMPONENT_PAIRS_SQL = f"""
+WITH taken AS (
+  SELECT DISTINCT lower(trim(e.discente, {WS})) AS k, trim(e.ano, {WS}) AS y,
+         trim(e.periodo, {WS}) AS p, s.codigo_componente AS c
+  FROM (SELECT DISTINCT * FROM enrolment_rows) e JOIN sections s ON e.id_turma = s.id_turma
+  WHERE e.discente IS NOT NULL
+),
+pairs AS (
+  SELECT a.c AS code_a, b.c AS code_b, count(*) AS together, count(DISTINCT a.k) AS students
+  FROM taken a JOIN taken b
+    ON a.k = b.k AND a.y IS NOT DISTINCT FROM b.y AND a.p IS NOT DISTINCT FROM b.p
+   AND a.c < b.c
+  GROUP BY ALL
+)
+SELECT * FROM pairs ORDER BY together DESC, code_a, code_b LIMIT 100
+"""
+
+COURSE_ROLLING_DROPOUTS_SQL = f"""
+WITH {CURRENT_ROWS},
+per AS (
+  SELECT id_curso, {_int("ano_ingresso")} AS ano_ingresso,
+         {_int("periodo_ingresso")} AS periodo_ingresso,
+         {_int("ano_ingresso")} * 2 + {_int("periodo_ingresso")} - 1 AS ai,
+         count(*) AS admitted, CAST(sum({DROPOUT}) AS BIGINT) AS dropouts
+  FROM cohort
+  WHERE id_curso IS NOT NULL AND {_int("ano_ingresso")} IS NOT NULL
+    AND {_int("periodo_ingresso")} IS NOT NULL
+  GROUP BY ALL
+)
+SELECT id_curso, ano_ingresso, periodo_ingresso, admitted, dropouts,
+       CAST(sum(dropouts) OVER w AS BIGINT) AS rolling_dropouts,
+       CAST(sum(admitted) OVER w AS BIGINT) AS rolling_admitted
+FROM per
+WINDOW w AS (PARTITION BY id_curso ORDER BY ai RANGE BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+DROPOUT_RATE_BY_DEMOGRAPHICS_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}),
+sets AS (
+  SELECT 'sexo' AS grouping, sexo, NULL AS raca, NULL AS cotista, aluno_evadio FROM training
+  UNION ALL SELECT 'raca', NULL, raca, NULL, aluno_evadio FROM training
+  UNION ALL SELECT 'cotista', NULL, NULL, cotista, aluno_evadio FROM training
+  UNION ALL SELECT 'sexo,raca', sexo, raca, NULL, aluno_evadio FROM training
+  UNION ALL SELECT 'total', NULL, NULL, NULL, aluno_evadio FROM training
+)
+SELECT grouping, sexo, raca, CAST(cotista AS INTEGER) AS cotista, count(*) AS students,
+       CAST(sum(aluno_evadio) AS BIGINT) AS dropouts,
+       CAST(sum(aluno_evadio) AS DOUBLE) / count(*) AS rate
+FROM sets GROUP BY ALL
+"""
+
+STATUS_ARRIVAL_DELAY_SQL = f"""
+WITH {STATUS_ROWS},
+delays AS (
+  SELECT year(change_date) AS change_year,
+         CAST(CAST(timezone('UTC', recorded_at) AS DATE) - change_date AS INTEGER) AS d
+  FROM parsed
+)
+SELECT CAST(change_year AS INTEGER) AS change_year, count(*) AS changes,
+       CASE WHEN change_year IS NOT NULL THEN count(*) FILTER (WHERE d > 30) END AS late_30,
+       CASE WHEN change_year IS NOT NULL THEN count(*) FILTER (WHERE d > 180) END AS late_180,
+       max(d) AS max_delay, min(d) AS min_delay,
+       CASE WHEN change_year IS NOT NULL THEN count(*) FILTER (WHERE d < 0) END AS early
+FROM delays GROUP BY change_year
+"""
+
+LATE_STATUS_QUARANTINE_SQL = f"""
+WITH rows AS (
+  SELECT src_file, src_line, id_discente, data_alteracao_situacao, recorded_at,
+         {_change_date("data_alteracao_situacao")} AS change_date
+  FROM (SELECT DISTINCT * FROM status_changes)
+),
+timed AS (
+  SELECT *, CAST(floor((epoch_us(recorded_at)
+                        - epoch_us(CAST(change_date AS TIMESTAMP))) / 86400000000) AS INTEGER)
+              AS delay_days,
+         epoch_us(recorded_at) - epoch_us(CAST(change_date AS TIMESTAMP))
+           > 180 * 86400000000 AS late
+  FROM rows
+)
+SELECT src_file, src_line, id_discente, data_alteracao_situacao, recorded_at,
+       CASE WHEN change_date IS NULL THEN 'no_date' ELSE 'late' END AS reason, delay_days
+FROM timed WHERE change_date IS NULL OR late
+"""
+
+CUMULATIVE_DROPOUT_CURVE_SQL = f"""
+WITH ttd AS ({TIME_TO_DROPOUT_SQL}),
+training AS ({TRAINING_TABLE_SQL}),
+sizes AS (SELECT ano_ingresso, count(*) AS students FROM training GROUP BY ALL),
+grid AS (SELECT ano_ingresso, CAST(k AS INTEGER) AS k, students FROM sizes, range(12) r(k)),
+dropped AS (
+  SELECT g.ano_ingresso, g.k, count(*) AS n
+  FROM grid g JOIN training t ON t.ano_ingresso = g.ano_ingresso
+  JOIN ttd ON ttd.id_discente = t.id_discente
+  WHERE ttd.terms_to_dropout <= g.k GROUP BY ALL
+)
+SELECT g.ano_ingresso, g.k, g.students, coalesce(d.n, 0) AS dropped_by_k,
+       CAST(coalesce(d.n, 0) AS DOUBLE) / g.students AS share
+FROM grid g LEFT JOIN dropped d USING (ano_ingresso, k)
+"""

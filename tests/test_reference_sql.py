@@ -50,6 +50,14 @@ CASES = {
     "student_term_history": (jobs.student_term_history, ref.STUDENT_TERM_HISTORY_SQL),
     "longest_failure_streak": (jobs.longest_failure_streak, ref.LONGEST_FAILURE_STREAK_SQL),
     "retake_pass_rate": (jobs.retake_pass_rate, ref.RETAKE_PASS_RATE_SQL),
+    "grade_histogram_by_component": (jobs.grade_histogram_by_component, ref.GRADE_HISTOGRAM_BY_COMPONENT_SQL),
+    "term_outcome_trend": (jobs.term_outcome_trend, ref.TERM_OUTCOME_TREND_SQL),
+    "co_enrolled_component_pairs": (jobs.co_enrolled_component_pairs, ref.CO_ENROLLED_COMPONENT_PAIRS_SQL),
+    "course_rolling_dropouts": (jobs.course_rolling_dropouts, ref.COURSE_ROLLING_DROPOUTS_SQL),
+    "dropout_rate_by_demographics": (jobs.dropout_rate_by_demographics, ref.DROPOUT_RATE_BY_DEMOGRAPHICS_SQL),
+    "status_arrival_delay": (jobs.status_arrival_delay, ref.STATUS_ARRIVAL_DELAY_SQL),
+    "late_status_quarantine": (jobs.late_status_quarantine, ref.LATE_STATUS_QUARANTINE_SQL),
+    "cumulative_dropout_curve": (jobs.cumulative_dropout_curve, ref.CUMULATIVE_DROPOUT_CURVE_SQL),
 }
 
 
