@@ -741,3 +741,133 @@ SELECT g.ano_ingresso, g.k, g.students, coalesce(d.n, 0) AS dropped_by_k,
        CAST(coalesce(d.n, 0) AS DOUBLE) / g.students AS share
 FROM grid g LEFT JOIN dropped d USING (ano_ingresso, k)
 """
+
+# Per normalised key and extract time, the row chosen as the current row is.
+EXTRACT_ROWS = f"""
+per_extract AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT lower(trim(id_discente, {WS})) AS k, *,
+           row_number() OVER (PARTITION BY lower(trim(id_discente, {WS})), extracted_at
+             ORDER BY src_file DESC, src_line DESC) AS rn
+    FROM student_records WHERE id_discente IS NOT NULL) WHERE rn = 1
+)"""
+
+STUDENT_STATUS_VERSIONS_SQL = f"""
+WITH {EXTRACT_ROWS},
+marked AS (
+  SELECT k, status, extracted_at,
+         CASE WHEN lag(status) OVER w IS NOT DISTINCT FROM status
+                   AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS starts
+  FROM per_extract WINDOW w AS (PARTITION BY k ORDER BY extracted_at)
+),
+versions AS (SELECT * FROM marked WHERE starts = 1)
+SELECT k AS id_discente, status, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY k ORDER BY extracted_at) AS valid_to,
+       lead(extracted_at) OVER (PARTITION BY k ORDER BY extracted_at) IS NULL AS is_current
+FROM versions
+"""
+
+_TRACKED = ("status", "nivel_ensino", "sexo", "raca", "ano_nascimento", "ano_ingresso",
+            "periodo_ingresso", "cotista", "id_curso", "curso")
+
+STUDENT_EXTRACT_CHANGES_SQL = f"""
+WITH {EXTRACT_ROWS},
+texts AS (
+  SELECT k, extracted_at, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _TRACKED)}
+  FROM per_extract
+),
+paired AS (
+  SELECT *, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in _TRACKED)},
+         row_number() OVER w AS pos
+  FROM texts WINDOW w AS (PARTITION BY k ORDER BY extracted_at)
+)
+{" UNION ALL ".join(
+    f"SELECT k AS id_discente, extracted_at, '{c}' AS column_name, old_{c} AS old_value, "
+    f"{c} AS new_value FROM paired WHERE pos > 1 AND old_{c} IS DISTINCT FROM {c}"
+    for c in _TRACKED)}
+"""
+
+# Columns of the three raw record tables; the second list names the text ones.
+_RAW_COLUMNS = {
+    "student_records": (
+        ("id_discente", "nivel_ensino", "status", "sexo", "raca", "ano_nascimento",
+         "ano_ingresso", "periodo_ingresso", "cotista", "estado_origem", "cidade_origem",
+         "estado", "municipio", "bairro", "id_curso", "curso", "forma_ingresso", "tipo_cota",
+         "descricao_tipo_cota", "extracted_at", "src_file", "src_line"),
+        ("id_curso", "extracted_at", "src_line")),
+    "enrolment_rows": (
+        ("discente", "id_turma", "descricao", "media_final", "numero_total_faltas",
+         "reposicao", "ano", "periodo", "src_file", "src_line"),
+        ("id_turma", "src_line")),
+    "status_changes": (
+        ("id_discente", "situacao", "ano_alteracao_situacao", "periodo_alteracao_situacao",
+         "data_alteracao_situacao", "recorded_at", "src_file", "src_line"),
+        ("recorded_at", "src_line")),
+}
+
+
+def _profile(table: str, column: str, text: bool) -> str:
+    blanks = f"count(*) FILTER (WHERE trim({column}) = '')" if text else "0"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+            f"count(DISTINCT {column}) AS distinct_values FROM {table}")
+
+
+RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile(table, column, column not in non_text)
+    for table, (columns, non_text) in _RAW_COLUMNS.items() for column in columns)
+
+TRAIN_SIDE = "(('0x' || substr(md5('42:' || id_discente), 1, 8))::BIGINT >= 858993459)"
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL})
+SELECT id_discente, aluno_evadio,
+       CASE WHEN {TRAIN_SIDE} THEN 'train' ELSE 'test' END AS split
+FROM training
+"""
+
+LABEL_ENCODE_CATEGORIES_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}),
+vals AS (
+  SELECT DISTINCT 'sexo' AS feature, sexo AS value FROM training
+  UNION ALL SELECT DISTINCT 'raca', raca FROM training
+)
+SELECT feature, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "binary") - 1
+            AS INTEGER) AS code
+FROM vals
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}),
+train AS (SELECT aluno_evadio FROM training WHERE {TRAIN_SIDE}),
+counts AS (SELECT aluno_evadio, count(*) AS n FROM train GROUP BY aluno_evadio)
+SELECT aluno_evadio, n,
+       CAST((SELECT count(*) FROM train) AS DOUBLE)
+         / ((SELECT count(*) FROM counts) * n) AS weight
+FROM counts
+"""
+
+_SCALED = ("sexo", "raca", "ano_ingresso", "periodo_ingresso", "cotista", "idade",
+           "disciplinas_cursadas", "disciplina_aprovada", "disciplina_indeferido",
+           "disciplina_outros", "disciplina_reprovada", "disciplina_trancada",
+           "media_final_geral", "total_faltas", "total_reposicoes", "semestres_cursados")
+
+STANDARD_SCALE_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}),
+codes AS ({LABEL_ENCODE_CATEGORIES_SQL}),
+encoded AS (
+  SELECT {", ".join(
+      f"CAST(cs.code AS DOUBLE) AS sexo" if c == "sexo" else
+      f"CAST(cr.code AS DOUBLE) AS raca" if c == "raca" else
+      f"CAST(t.{c} AS DOUBLE) AS {c}" for c in _SCALED)}
+  FROM training t
+  JOIN codes cs ON cs.feature = 'sexo' AND cs.value = t.sexo
+  JOIN codes cr ON cr.feature = 'raca' AND cr.value = t.raca
+  WHERE {TRAIN_SIDE.replace("id_discente", "t.id_discente")}
+),
+long AS (UNPIVOT encoded ON {", ".join(_SCALED)} INTO NAME feature VALUE x)
+SELECT feature, avg(x) AS mean, stddev_pop(x) AS std_pop,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM long GROUP BY feature
+"""

@@ -58,6 +58,13 @@ CASES = {
     "status_arrival_delay": (jobs.status_arrival_delay, ref.STATUS_ARRIVAL_DELAY_SQL),
     "late_status_quarantine": (jobs.late_status_quarantine, ref.LATE_STATUS_QUARANTINE_SQL),
     "cumulative_dropout_curve": (jobs.cumulative_dropout_curve, ref.CUMULATIVE_DROPOUT_CURVE_SQL),
+    "student_status_versions": (jobs.student_status_versions, ref.STUDENT_STATUS_VERSIONS_SQL),
+    "student_extract_changes": (jobs.student_extract_changes, ref.STUDENT_EXTRACT_CHANGES_SQL),
+    "raw_column_profile": (jobs.raw_column_profile, ref.RAW_COLUMN_PROFILE_SQL),
+    "train_test_split": (jobs.train_test_split, ref.TRAIN_TEST_SPLIT_SQL),
+    "label_encode_categories": (jobs.label_encode_categories, ref.LABEL_ENCODE_CATEGORIES_SQL),
+    "balanced_class_weights": (jobs.balanced_class_weights, ref.BALANCED_CLASS_WEIGHTS_SQL),
+    "standard_scale": (jobs.standard_scale, ref.STANDARD_SCALE_SQL),
 }
 
 
