@@ -871,3 +871,85 @@ SELECT feature, avg(x) AS mean, stddev_pop(x) AS std_pop,
        CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
 FROM long GROUP BY feature
 """
+
+# The feature CTEs of the training table, without its final selection.
+FEATURES_WITH = TRAINING_TABLE_SQL.split("SELECT * FROM features")[0]
+
+_FEATURE_COLUMNS = ("id_discente", "sexo", "raca", "ano_nascimento", "ano_ingresso",
+                    "periodo_ingresso", "cotista", "idade", "disciplinas_cursadas",
+                    "disciplina_aprovada", "disciplina_indeferido", "disciplina_outros",
+                    "disciplina_reprovada", "disciplina_trancada", "media_final_geral",
+                    "total_faltas", "total_reposicoes", "semestres_cursados")
+
+STUDENT_FEATURES_SQL = FEATURES_WITH + "SELECT * EXCLUDE (aluno_evadio) FROM features\n"
+
+CLEAN_FEATURES_SQL = FEATURES_WITH + f"""
+SELECT * EXCLUDE (aluno_evadio) FROM features
+WHERE ano_ingresso >= 2010 AND sexo IN ('M', 'F')
+  AND {" AND ".join(f"{c} IS NOT NULL" for c in _FEATURE_COLUMNS)}
+"""
+
+_SUMMARISED = ("ano_nascimento", "periodo_ingresso", "cotista", "idade",
+               "disciplinas_cursadas", "disciplina_aprovada", "disciplina_indeferido",
+               "disciplina_outros", "disciplina_reprovada", "disciplina_trancada",
+               "media_final_geral", "total_faltas", "total_reposicoes", "semestres_cursados",
+               "aluno_evadio")
+
+FEATURE_SUMMARY_BY_YEAR_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}),
+wide AS (
+  SELECT ano_ingresso, CAST(aluno_evadio AS DOUBLE) AS label,
+         {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _SUMMARISED)}
+  FROM training
+),
+long AS (UNPIVOT wide ON {", ".join(_SUMMARISED)} INTO NAME feature VALUE x),
+stats AS (
+  SELECT ano_ingresso, feature, count(*) AS rows, avg(x) AS mean, stddev_pop(x) AS stddev,
+         min(x) AS min, max(x) AS max, sum(CAST(x AS DECIMAL(38, 6))) AS exact_sum
+  FROM long GROUP BY ALL
+)
+SELECT s.ano_ingresso, s.feature, s.rows, s.mean, s.stddev, s.min, s.max,
+       avg(l.label) FILTER (WHERE CAST(l.x AS DECIMAL(38, 6)) * s.rows > s.exact_sum)
+         AS dropout_mean
+FROM stats s JOIN long l USING (ano_ingresso, feature)
+GROUP BY ALL
+"""
+
+RULE_CLASSIFICATION_REPORT_SQL = f"""
+WITH training AS ({TRAINING_TABLE_SQL}),
+scored AS (
+  SELECT aluno_evadio AS y,
+         CASE WHEN disciplina_reprovada > disciplina_aprovada THEN 1 ELSE 0 END AS p
+  FROM training
+),
+per_class AS (
+  SELECT c, tp, fp, fn, tp + fn AS support,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall
+  FROM (
+    SELECT cls.c,
+      CAST(count(*) FILTER (WHERE s.y = cls.c AND s.p = cls.c) AS DOUBLE) AS tp,
+      CAST(count(*) FILTER (WHERE s.y <> cls.c AND s.p = cls.c) AS DOUBLE) AS fp,
+      CAST(count(*) FILTER (WHERE s.y = cls.c AND s.p <> cls.c) AS DOUBLE) AS fn
+    FROM (VALUES (0), (1)) cls(c) LEFT JOIN scored s ON true GROUP BY cls.c)
+),
+metrics AS (
+  SELECT c, support, precision, recall,
+         CASE WHEN precision + recall > 0
+              THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1
+  FROM per_class
+),
+long AS (UNPIVOT metrics ON precision, recall, f1, support INTO NAME metric VALUE value),
+total AS (SELECT CAST(count(*) AS DOUBLE) AS n, avg(CAST(y = p AS DOUBLE)) AS acc FROM scored)
+SELECT metric, CAST(c AS VARCHAR) AS class, value FROM long
+UNION ALL
+SELECT l.metric, 'macro avg', CASE WHEN l.metric = 'support' THEN total.n ELSE avg(l.value) END
+FROM long l, total GROUP BY l.metric, total.n
+UNION ALL
+SELECT l.metric, 'weighted avg',
+       CASE WHEN l.metric = 'support' THEN total.n
+            WHEN total.n > 0 THEN sum(l.value * m.support) / total.n ELSE 0 END
+FROM long l JOIN metrics m USING (c), total GROUP BY l.metric, total.n
+UNION ALL
+SELECT 'accuracy', NULL, coalesce(acc, 0) FROM total
+"""

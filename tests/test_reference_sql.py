@@ -65,6 +65,10 @@ CASES = {
     "label_encode_categories": (jobs.label_encode_categories, ref.LABEL_ENCODE_CATEGORIES_SQL),
     "balanced_class_weights": (jobs.balanced_class_weights, ref.BALANCED_CLASS_WEIGHTS_SQL),
     "standard_scale": (jobs.standard_scale, ref.STANDARD_SCALE_SQL),
+    "student_features": (jobs.student_features, ref.STUDENT_FEATURES_SQL),
+    "clean_features": (jobs.clean_features, ref.CLEAN_FEATURES_SQL),
+    "feature_summary_by_year": (jobs.feature_summary_by_year, ref.FEATURE_SUMMARY_BY_YEAR_SQL),
+    "rule_classification_report": (jobs.rule_classification_report, ref.RULE_CLASSIFICATION_REPORT_SQL),
 }
 
 
