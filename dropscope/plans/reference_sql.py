@@ -953,3 +953,28 @@ FROM long l JOIN metrics m USING (c), total GROUP BY l.metric, total.n
 UNION ALL
 SELECT 'accuracy', NULL, coalesce(acc, 0) FROM total
 """
+
+
+def _as_of_term(year: int, term: int) -> str:
+    """The training table SQL restricted to records known by the end of a term."""
+    cutoff = year * 10 + term
+    next_term = f"{year}-08-01" if term == 1 else f"{year + 1}-02-01"
+    steps = (
+        ("FROM keyed WHERE k IS NOT NULL",
+         f"FROM keyed WHERE k IS NOT NULL AND extracted_at < TIMESTAMPTZ '{next_term} 00:00:00+00'"),
+        ("  FROM enrolment_rows\n",
+         f"  FROM enrolment_rows WHERE {_int('ano')} * 10 + {_int('periodo')} <= {cutoff}\n"),
+        ("  FROM status_changes\n",
+         f"  FROM status_changes WHERE {_int('ano_alteracao_situacao')} * 10"
+         f" + {_int('periodo_alteracao_situacao')} <= {cutoff}\n"),
+        ("WHERE ano_ingresso >= 2010",
+         f"WHERE ano_ingresso * 10 + periodo_ingresso <= {cutoff} AND ano_ingresso >= 2010"),
+    )
+    sql = TRAINING_TABLE_SQL
+    for old, new in steps:
+        assert sql.count(old) == 1, old
+        sql = sql.replace(old, new)
+    return sql
+
+
+FEATURES_AS_OF_TERM_SQL = _as_of_term(2019, 1)

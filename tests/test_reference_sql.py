@@ -69,6 +69,7 @@ CASES = {
     "clean_features": (jobs.clean_features, ref.CLEAN_FEATURES_SQL),
     "feature_summary_by_year": (jobs.feature_summary_by_year, ref.FEATURE_SUMMARY_BY_YEAR_SQL),
     "rule_classification_report": (jobs.rule_classification_report, ref.RULE_CLASSIFICATION_REPORT_SQL),
+    "features_as_of_term": (jobs.features_as_of_term, ref.FEATURES_AS_OF_TERM_SQL),
 }
 
 
