@@ -61,10 +61,21 @@ def is_undergraduate(level_col: str = "nivel_ensino"):
     return F.upper(strip(level_col)) == UNDERGRADUATE
 
 
+def current_rows(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Each student's current row, projected to ``columns``.
+
+    The latest row by (extracted_at, src_file, src_line) over all rows is the
+    same row ``current_students`` picks through its per-extract step, so one
+    aggregation suffices, and only the named columns are read and shuffled.
+    """
+    keyed = keyed_records(records.select("id_discente", *columns, *LINEAGE))
+    return latest_per_key(keyed, ["id_discente"], list(LINEAGE), columns)
+
+
 def student_cohort(records: DataFrame) -> DataFrame:
     """Undergraduates among the current student rows (accents matter)."""
-    return (current_students(records).where(is_undergraduate())
-            .select(*COHORT_COLUMNS))
+    return (current_rows(records, [*COHORT_COLUMNS[1:], "nivel_ensino"])
+            .where(is_undergraduate()).select(*COHORT_COLUMNS))
 
 
 def cohort_keys(records: DataFrame) -> DataFrame:
