@@ -369,7 +369,8 @@ def _change_date(expr: str) -> str:
     return f"""CASE
       WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
         THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)
-      WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      WHEN regexp_full_match({t},
+                             '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
         THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE)
       WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
         THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)
@@ -961,7 +962,8 @@ def _as_of_term(year: int, term: int) -> str:
     next_term = f"{year}-08-01" if term == 1 else f"{year + 1}-02-01"
     steps = (
         ("FROM keyed WHERE k IS NOT NULL",
-         f"FROM keyed WHERE k IS NOT NULL AND extracted_at < TIMESTAMPTZ '{next_term} 00:00:00+00'"),
+         "FROM keyed WHERE k IS NOT NULL"
+         f" AND extracted_at < TIMESTAMPTZ '{next_term} 00:00:00+00'"),
         ("  FROM enrolment_rows\n",
          f"  FROM enrolment_rows WHERE {_int('ano')} * 10 + {_int('periodo')} <= {cutoff}\n"),
         ("  FROM status_changes\n",

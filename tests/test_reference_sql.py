@@ -14,63 +14,28 @@ from dropscope.plans import reference_sql as ref
 
 TABLES = ("student_records", "enrolment_rows", "status_changes", "sections", "courses")
 
-CASES = {
-    "student_cohort": (jobs.student_cohort, ref.STUDENT_COHORT_SQL),
-    "dropout_label": (jobs.dropout_label, ref.DROPOUT_LABEL_SQL),
-    "dropout_rate_by_course": (jobs.dropout_rate_by_course, ref.DROPOUT_RATE_BY_COURSE_SQL),
-    "heavy_hitter_sections": (jobs.heavy_hitter_sections, ref.HEAVY_HITTER_SECTIONS_SQL),
-    "grade_text_audit": (jobs.grade_text_audit, ref.GRADE_TEXT_AUDIT_SQL),
-    "section_capacity_use": (jobs.section_capacity_use, ref.SECTION_CAPACITY_USE_SQL),
-    "training_table": (jobs.training_table, ref.TRAINING_TABLE_SQL),
-    "rule_confusion_matrix": (jobs.rule_confusion_matrix, ref.RULE_CONFUSION_MATRIX_SQL),
-    "current_students": (jobs.current_students, ref.CURRENT_STUDENTS_SQL),
-    "orphan_enrolments_by_file": (jobs.orphan_enrolments_by_file,
-                                  ref.ORPHAN_ENROLMENTS_BY_FILE_SQL),
-    "cohort_enrolments": (jobs.cohort_enrolments, ref.COHORT_ENROLMENTS_SQL),
-    "outcome_category_counts": (jobs.outcome_category_counts, ref.OUTCOME_CATEGORY_COUNTS_SQL),
-    "absence_by_outcome": (jobs.absence_by_outcome, ref.ABSENCE_BY_OUTCOME_SQL),
-    "section_outcome_stats": (jobs.section_outcome_stats, ref.SECTION_OUTCOME_STATS_SQL),
-    "component_failure_top20": (jobs.component_failure_top20, ref.COMPONENT_FAILURE_TOP20_SQL),
-    "enrolment_quarantine": (jobs.enrolment_quarantine, ref.ENROLMENT_QUARANTINE_SQL),
-    "key_spelling_variants": (jobs.key_spelling_variants, ref.KEY_SPELLING_VARIANTS_SQL),
-    "course_intake_vs_seats": (jobs.course_intake_vs_seats, ref.COURSE_INTAKE_VS_SEATS_SQL),
-    "dropout_rate_by_admission": (jobs.dropout_rate_by_admission,
-                                  ref.DROPOUT_RATE_BY_ADMISSION_SQL),
-    "status_date_parse": (jobs.status_date_parse, ref.STATUS_DATE_PARSE_SQL),
-    "cohort_status_history": (jobs.cohort_status_history, ref.COHORT_STATUS_HISTORY_SQL),
-    "latest_status_per_student": (jobs.latest_status_per_student,
-                                  ref.LATEST_STATUS_PER_STUDENT_SQL),
-    "status_transitions": (jobs.status_transitions, ref.STATUS_TRANSITIONS_SQL),
-    "status_history_gaps": (jobs.status_history_gaps, ref.STATUS_HISTORY_GAPS_SQL),
-    "status_disagreement": (jobs.status_disagreement, ref.STATUS_DISAGREEMENT_SQL),
-    "suspension_periods": (jobs.suspension_periods, ref.SUSPENSION_PERIODS_SQL),
-    "status_vocabulary": (jobs.status_vocabulary, ref.STATUS_VOCABULARY_SQL),
-    "time_to_dropout": (jobs.time_to_dropout, ref.TIME_TO_DROPOUT_SQL),
-    "retention_matrix": (jobs.retention_matrix, ref.RETENTION_MATRIX_SQL),
-    "student_term_history": (jobs.student_term_history, ref.STUDENT_TERM_HISTORY_SQL),
-    "longest_failure_streak": (jobs.longest_failure_streak, ref.LONGEST_FAILURE_STREAK_SQL),
-    "retake_pass_rate": (jobs.retake_pass_rate, ref.RETAKE_PASS_RATE_SQL),
-    "grade_histogram_by_component": (jobs.grade_histogram_by_component, ref.GRADE_HISTOGRAM_BY_COMPONENT_SQL),
-    "term_outcome_trend": (jobs.term_outcome_trend, ref.TERM_OUTCOME_TREND_SQL),
-    "co_enrolled_component_pairs": (jobs.co_enrolled_component_pairs, ref.CO_ENROLLED_COMPONENT_PAIRS_SQL),
-    "course_rolling_dropouts": (jobs.course_rolling_dropouts, ref.COURSE_ROLLING_DROPOUTS_SQL),
-    "dropout_rate_by_demographics": (jobs.dropout_rate_by_demographics, ref.DROPOUT_RATE_BY_DEMOGRAPHICS_SQL),
-    "status_arrival_delay": (jobs.status_arrival_delay, ref.STATUS_ARRIVAL_DELAY_SQL),
-    "late_status_quarantine": (jobs.late_status_quarantine, ref.LATE_STATUS_QUARANTINE_SQL),
-    "cumulative_dropout_curve": (jobs.cumulative_dropout_curve, ref.CUMULATIVE_DROPOUT_CURVE_SQL),
-    "student_status_versions": (jobs.student_status_versions, ref.STUDENT_STATUS_VERSIONS_SQL),
-    "student_extract_changes": (jobs.student_extract_changes, ref.STUDENT_EXTRACT_CHANGES_SQL),
-    "raw_column_profile": (jobs.raw_column_profile, ref.RAW_COLUMN_PROFILE_SQL),
-    "train_test_split": (jobs.train_test_split, ref.TRAIN_TEST_SPLIT_SQL),
-    "label_encode_categories": (jobs.label_encode_categories, ref.LABEL_ENCODE_CATEGORIES_SQL),
-    "balanced_class_weights": (jobs.balanced_class_weights, ref.BALANCED_CLASS_WEIGHTS_SQL),
-    "standard_scale": (jobs.standard_scale, ref.STANDARD_SCALE_SQL),
-    "student_features": (jobs.student_features, ref.STUDENT_FEATURES_SQL),
-    "clean_features": (jobs.clean_features, ref.CLEAN_FEATURES_SQL),
-    "feature_summary_by_year": (jobs.feature_summary_by_year, ref.FEATURE_SUMMARY_BY_YEAR_SQL),
-    "rule_classification_report": (jobs.rule_classification_report, ref.RULE_CLASSIFICATION_REPORT_SQL),
-    "features_as_of_term": (jobs.features_as_of_term, ref.FEATURES_AS_OF_TERM_SQL),
-}
+# Each job is compared with the reference SQL constant named after it.
+CHECKED = (
+    "student_cohort", "dropout_label", "dropout_rate_by_course", "heavy_hitter_sections",
+    "grade_text_audit", "section_capacity_use", "training_table", "rule_confusion_matrix",
+    "current_students", "orphan_enrolments_by_file", "cohort_enrolments",
+    "outcome_category_counts", "absence_by_outcome", "section_outcome_stats",
+    "component_failure_top20", "enrolment_quarantine", "key_spelling_variants",
+    "course_intake_vs_seats", "dropout_rate_by_admission", "status_date_parse",
+    "cohort_status_history", "latest_status_per_student", "status_transitions",
+    "status_history_gaps", "status_disagreement", "suspension_periods", "status_vocabulary",
+    "time_to_dropout", "retention_matrix", "student_term_history", "longest_failure_streak",
+    "retake_pass_rate", "grade_histogram_by_component", "term_outcome_trend",
+    "co_enrolled_component_pairs", "course_rolling_dropouts", "dropout_rate_by_demographics",
+    "status_arrival_delay", "late_status_quarantine", "cumulative_dropout_curve",
+    "student_status_versions", "student_extract_changes", "raw_column_profile",
+    "train_test_split", "label_encode_categories", "balanced_class_weights", "standard_scale",
+    "student_features", "clean_features", "feature_summary_by_year",
+    "rule_classification_report", "features_as_of_term",
+)
+
+CASES = {name: (getattr(jobs, name), getattr(ref, name.upper() + "_SQL"))
+         for name in CHECKED}
 
 
 def _norm(value):
