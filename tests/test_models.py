@@ -116,3 +116,20 @@ def test_risk_ranks_follow_probability(spark, medium, fitted):
     assert all(r["course_rank"] <= 10 for r in watch)
     expected = sum(min(10, len(rows)) for rows in by_course.values())
     assert len(watch) == expected
+
+
+def test_precision_recall_grid_matches_brute_force(spark, medium, fitted):
+    predictions = jobs.dropout_predictions(spark, medium).collect()
+    grid = sorted(jobs.precision_recall_by_threshold(spark, medium).collect(),
+                  key=lambda r: r["threshold"])
+    assert [r["threshold"] for r in grid] == pytest.approx([0.05 * i for i in range(1, 20)])
+    positives = sum(1 for p in predictions if p[LABEL] == 1)
+    for r in grid:
+        flagged = [p for p in predictions if p["probability"] >= r["threshold"]]
+        true_pos = sum(1 for p in flagged if p[LABEL] == 1)
+        assert r["flagged"] == len(flagged)
+        assert r["true_pos"] == true_pos
+        assert r["precision"] == pytest.approx(true_pos / len(flagged) if flagged else 0.0)
+        assert r["recall"] == pytest.approx(true_pos / positives if positives else 0.0)
+    assert all(a["flagged"] >= b["flagged"] and a["recall"] >= b["recall"]
+               for a, b in zip(grid, grid[1:]))
