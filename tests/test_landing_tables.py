@@ -68,3 +68,37 @@ def test_ingest_matches_brute_force_parse(spark, data_dir, scale, folder):
                  key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_header_variants_match_brute_force(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
+    path = os.path.join(base, "landing_files.parquet")
+    files = duckdb.sql(f"SELECT file_name, folder, content, received_at "
+                       f"FROM read_parquet('{path}')").fetchall()
+    groups: dict = {}
+    for file_name, folder, content, received in files:
+        name = file_name[len(folder) + 1:] if file_name.startswith(folder + "/") else ""
+        if not name.endswith(".csv") or "/" in name:
+            continue
+        try:
+            text = bytes(content).decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        header = text.split("\n", 1)[0]
+        header = header[:-1] if header.endswith("\r") else header
+        names = next(csv.reader([header], delimiter=";", quotechar='"'), [])
+        entry = groups.setdefault((folder, header), [0, received, received,
+                                                     [n.strip().lower() for n in names]])
+        entry[0] += 1
+        entry[1] = min(entry[1], received)
+        entry[2] = max(entry[2], received)
+    variants = jobs.landing_header_variants(spark, base).collect()
+    got = {(r["folder"], r["header"]): r for r in variants}
+    assert set(got) == set(groups)
+    for key, (files_n, first, last, columns) in groups.items():
+        r = got[key]
+        assert r["files"] == files_n
+        assert list(r["columns"]) == columns
+        assert r["first_received"].timestamp() == pytest.approx(first.timestamp())
+        assert r["last_received"].timestamp() == pytest.approx(last.timestamp())
