@@ -168,12 +168,20 @@ def hits(texts: list, automaton: Automaton) -> np.ndarray:
 def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
     """Words and stems (``*``) that occur in toxic texts far more often than chance allows."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    stems = [F.array_distinct(F.transform(F.filter("words", lambda w, k=k: F.length(w) > k),
-                                          lambda w, k=k: F.concat(F.substring(w, 1, k), F.lit("*"))))
-             for k in STEM_LENGTHS]
-    counted = (sample.select("label", words.alias("words"))
-               .select("label", F.explode(F.concat(F.filter("words", lambda w: F.length(w).between(3, 40)), *stems))
-                       .alias("term"))
+    sample = sample.select("label", words.alias("words"))
+    # Near copies of one text would make its own words look telling; they mostly share a min-hash of long words.
+    for seed in (1, 2):
+        hashes = F.transform(F.filter("words", lambda w: F.length(w) > 5), lambda w: F.xxhash64(w, F.lit(seed)))
+        sample = (sample.withColumn("least", F.coalesce(F.array_min(hashes), F.xxhash64("words")))
+                  .dropDuplicates(["label", "least"]).drop("least"))
+    sample = stored(sample, "toxicity-words")
+
+    def stems(size: int) -> Column:
+        longer = F.filter("words", lambda w: F.length(w) > size)
+        return F.array_distinct(F.transform(longer, lambda w: F.concat(F.substring(w, 1, size), F.lit("*"))))
+
+    whole = F.filter("words", lambda w: F.length(w).between(3, 40))
+    counted = (sample.select("label", F.explode(F.concat(whole, *map(stems, STEM_LENGTHS))).alias("term"))
                .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")))
     totals = sample.agg(F.sum("label"), F.count("*")).first()
     toxic, texts = totals[0] or 0, totals[1]
@@ -195,13 +203,22 @@ def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
 def fit_weights(found: np.ndarray, labels: np.ndarray, strength: float = 0.5) -> np.ndarray:
     """Logistic weights for the hit counts, drawn towards PRIOR where labels say little."""
     x = np.hstack([np.ones((len(found), 1)), found])
+
+    def loss(weights: np.ndarray) -> float:
+        raw = x @ weights
+        return float((np.logaddexp(0, raw) - labels * raw).sum() + strength / 2 * ((weights - PRIOR) ** 2).sum())
+
     weights = PRIOR.copy()
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - labels) + strength * (weights - PRIOR)
         curve = (x * (p * (1 - p))[:, None]).T @ x + strength * np.eye(len(PRIOR))
-        weights = weights - np.linalg.solve(curve, slope)
-    return weights
+        step = np.linalg.solve(curve, slope)
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights = weights - step
+    # A hit never speaks for a text.
+    return np.concatenate([weights[:1], np.maximum(weights[1:], 0)])
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
