@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ WINDOW = 200
 GRAM = 32
 #: K-grams that start in one window.
 REACH = WINDOW - GRAM + 1
+#: Texts handled at once, and windows sorted at once.
+TEXTS = 250
+SORTED_WINDOWS = 50_000
 _PLACE_BITS = np.uint64(28)
 
 
@@ -95,15 +99,25 @@ def _found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(count.astype(np.int32))], ["document", "anchor", "content", "first", "count"])
 
 
+def _flat(column: pa.ListArray, names: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Bounds of each row's structs, and their fields as flat arrays."""
+    sizes = np.array([0 if n is None else n for n in pc.list_value_length(column).to_pylist()], np.int64)
+    held = column.flatten()
+    return np.concatenate([[0], np.cumsum(sizes)]), [held.field(name).to_numpy() for name in names]
+
+
 def _bytes_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted stretches of each text."""
     for batch in batches:
-        rows = [(w["anchor"], w["content"], w["count"], data[w["first"]:w["first"] + w["count"] + WINDOW - 1])
-                for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True)
-                for data in [(text or "").encode()] for w in wanted]
-        yield pa.RecordBatch.from_pylist([dict(zip(("anchor", "content", "count", "data"), r, strict=True)) for r in rows],
-                                         pa.schema([("anchor", pa.int64()), ("content", pa.int64()),
-                                                    ("count", pa.int32()), ("data", pa.binary())]))
+        for at in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(at, TEXTS)
+            bounds, (anchor, content, count, first) = _flat(part.column("wanted"), ("anchor", "content", "count", "first"))
+            data = []
+            for i, text in enumerate(part.column("text").to_pylist()):
+                text, own = (text or "").encode(), slice(bounds[i], bounds[i + 1])
+                data += [text[a:b] for a, b in zip(first[own], first[own] + count[own] + WINDOW - 1, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(count),
+                                              pa.array(data, pa.binary())], ["anchor", "content", "count", "data"])
 
 
 def _matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +129,15 @@ def _matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.repeat(np.arange(len(frame)), count)
         window = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         starts = window + np.repeat(np.arange(len(frame)) * (WINDOW - 1) + np.cumsum(count) - count, count)
-        repeats = longest_previous_factors(data, starts) >= WINDOW
-        # The earlier copy of a repeated window is repeated as well.
-        if repeats.any():
-            of_windows = span_hasher(data)(starts, starts + WINDOW)
-            repeats |= np.isin(of_windows, of_windows[repeats])
+        # Equal windows have equal hashes, so the windows can be put in suffix order part by part.
+        hashes = span_hasher(data)(starts, starts + WINDOW)
+        repeats = np.zeros(len(starts), bool)
+        parts = np.uint64(len(starts) // SORTED_WINDOWS + 1)
+        for k in range(int(parts)):
+            own = np.flatnonzero(hashes % parts == k)
+            later = longest_previous_factors(data, starts[own]) >= WINDOW
+            # The earlier copy of a repeated window is repeated as well.
+            repeats[own] = np.isin(hashes[own], hashes[own[later]])
         edge = np.diff(np.concatenate([[False], repeats, [False]]).astype(np.int8))
         cut = np.flatnonzero((row[1:] != row[:-1]) & repeats[1:] & repeats[:-1]) + 1
         low = np.sort(np.concatenate([np.flatnonzero(edge == 1), cut]))
@@ -133,25 +151,23 @@ def _matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the bytes of its repeated windows."""
     for batch in batches:
-        rows = []
-        for text, marks in zip(batch.column("text").to_pylist(), batch.column("marks").to_pylist(), strict=True):
-            data = (text or "").encode()
-            if not marks:
-                rows.append((len(data), 0, 0, data))
-                continue
-            runs: list[list[int]] = []
-            for low, high in sorted((m["low"], m["high"] + WINDOW) for m in marks):
-                if runs and low <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], high)
-                else:
-                    runs.append([low, high])
-            edges = [0, *(x for run in runs for x in run), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            rows.append((len(data), len(data) - len(kept), len(runs), kept))
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for at in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(at, TEXTS)
+            bounds, (lows, highs) = _flat(part.column("marks"), ("low", "high"))
+            rows = []
+            for i, text in enumerate(part.column("text").to_pylist()):
+                data, own = (text or "").encode(), slice(bounds[i], bounds[i + 1])
+                order = np.argsort(lows[own])
+                low, high = lows[own][order], np.maximum.accumulate(highs[own][order] + WINDOW)
+                new = np.flatnonzero(low[1:] > high[:-1]) + 1
+                runs = len(new) + (len(low) > 0)
+                starts, ends = (low[[0, *new]], high[[*(new - 1), -1]]) if runs else (low, high)
+                kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
+                rows.append((len(data), len(data) - len(kept), runs, kept))
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
+                 pa.array(columns[3], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
