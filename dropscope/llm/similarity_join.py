@@ -29,7 +29,8 @@ SIMILARITY = 0.8
 RECALL = 0.99
 #: Min-hashes per set, and how many of those that two sets at the threshold share a node follows.
 TOKENS = 64
-SHARED_CHOICES = 1.6
+#: Close to 1, so that a large group of near copies doesn't multiply on its way down.
+SHARED_CHOICES = 1.25
 #: Buckets up to this size are compared pair by pair; larger ones are split, down to DEPTH.
 BUCKET = 100
 DEPTH = 4
