@@ -28,7 +28,6 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     """
     width = 2 * edits + 1
     whole = (1 << width) - 1
-    left, right = F.split(a, ""), F.split(b, "")
 
     def spread(words: list[Column]) -> list[Column]:
         """With letters of b that a lacks: one more edit, one diagonal up."""
@@ -37,11 +36,11 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
             out.append(word.bitwiseOR(F.shiftleft(out[-1], 1).bitwiseAND(F.lit(whole))))
         return out
 
-    def step(state: Column, i: Column) -> Column:
-        letter = F.get(left, i)
+    def step(pair: Column, state: Column, i: Column) -> Column:
+        letter = F.get(pair["a"], i)
         same = F.lit(0)
         for d in range(width):
-            same = same + F.when(F.get(right, i + d - edits) == letter, 1 << d).otherwise(0)
+            same = same + F.when(F.get(pair["b"], i + d - edits) == letter, 1 << d).otherwise(0)
         words = [state[f"e{e}"] for e in range(edits + 1)]
         new = [words[0].bitwiseAND(same)]
         for e in range(1, edits + 1):
@@ -53,8 +52,11 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         spread([F.lit(1 << edits)] + [F.lit(1 << edits)] * edits))))
     size = F.length(a)
     last = F.length(b) - size + edits
-    reached = F.aggregate(F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>")),
-                          start, step)[f"e{edits}"]
+    places = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
+    # As the only element of an array, the letters are split once and not for every step.
+    letters = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
+    reached = F.get(F.transform(letters, lambda pair: F.aggregate(
+        places, start, lambda state, i: step(pair, state, i))[f"e{edits}"]), F.lit(0))
     ends = F.lit(False)
     for d in range(width):
         ends = ends | ((last == d) & (reached.bitwiseAND(F.lit(1 << d)) != 0))
