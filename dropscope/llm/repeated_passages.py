@@ -184,7 +184,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     anchors = (found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("content").alias("one"),
                                            F.max("content").alias("other")).where("times > 1")
                .select("anchor", (F.col("one") != F.col("other")).alias("differ")))
-    shared = stored(found.join(anchors, "anchor"), "passages-shared")
+    # Stored first, so that the join below may split an anchor with very many rows.
+    shared = stored(found.join(stored(anchors, "passages-anchors"), "anchor"), "passages-shared")
     settled = shared.where("not differ").select(
         "document", F.col("first").alias("low"), (F.col("first") + F.col("count") - 1).alias("high"))
 
