@@ -157,6 +157,7 @@ def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     for depth in range(1, DEPTH + 1):
         paths = stored(paths, "join-paths")
         met = paths.groupBy("path").agg(F.count("*").alias("met"), F.min("set").alias("first")).where("met > 1")
+        met = stored(met, "join-met")  # so that the join may split a path with very many rows
         rows = stored(paths.join(met, "path"), "join-buckets")
         small = (rows.where(F.col("met") <= BUCKET).join(sets, "set").select("path", "set", "size", "sketch")
                  .repartition("path").sortWithinPartitions("path").mapInArrow(_met, "a long, b long"))
