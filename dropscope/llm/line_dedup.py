@@ -109,7 +109,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     met = keys.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
     keys = stored(keys.join(met, "key", "left_semi"), "lines-met")
     pairs = (keys.where("own").select("key", F.col("id").alias("a"))
-             .join(keys.select("key", F.col("id").alias("b")), "key").where("a != b")
+             .join(keys.select("key", F.col("id").alias("b"), "own"), "key").where("a < b or (a != b and not own)")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = stored(pairs, "lines-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
