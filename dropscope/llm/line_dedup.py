@@ -113,7 +113,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = stored(pairs, "lines-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-    texts = stored(lines.select("id", "line").join(wanted, "id", "left_semi").distinct(), "lines-texts")
+    # The wanted lines grow with the input, so they are never sent to every task.
+    texts = stored(lines.select("id", "line").join(wanted.hint("merge"), "id", "left_semi").distinct(), "lines-texts")
     one, other = (texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     near = pairs.join(one, "a").join(other, "b").where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
     first_a, first_b = (firsts.select(F.col("id").alias(x), F.col("first").alias(f"first_{x}")) for x in "ab")
