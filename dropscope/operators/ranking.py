@@ -7,6 +7,10 @@ per group; a running sum of those counts over earlier partitions gives each
 (partition, group) its offset, and the final rank is the offset plus the
 row's position inside its partition. The count table has at most one row per
 (partition, group), a size set by the partition count, not by the data.
+
+The partitioned rows are written once to the shared work folder. Counts and
+positions are both taken from that table, so they always agree on where the
+partitions were cut.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropscope.session import run_dir
+
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column],
                 num_partitions: int | None = None, name: str = "rank") -> DataFrame:
@@ -25,6 +31,9 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column],
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, F.col(group), *order)
               .withColumn("_part", F.spark_partition_id()))
+    path = run_dir(spark, "ranking")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)

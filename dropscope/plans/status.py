@@ -218,9 +218,3 @@ def status_vocabulary(student_records: DataFrame, status_changes: DataFrame) ->
         .alias("label_dropout"),
         F.coalesce(contains_dropout_word(F.col("folded")), F.lit(False))
         .alias("folded_dropout"))
-
-
-def current_status_table(student_records: DataFrame) -> DataFrame:
-    """Convenience: current rows with their dropout label."""
-    return current_students(student_records).withColumn(
-        "aluno_evadio", dropout_flag("status"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# ';' separators, a header line, '"' quoting with doubled quotes, UTF-8.
+# ';' separators, a header line, '"' quoting with doubled quotes, UTF-8. White
+# space and line breaks in text stay; null is written as \N, empty text as "".
 CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"',
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8", "nullValue": "\\N", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

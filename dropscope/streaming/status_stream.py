@@ -103,22 +103,27 @@ def start_monthly_counts(stream: DataFrame, path: str, checkpoint: str,
     """Count on-time status changes per month and status.
 
     State is kept per (month, status, student) so both the change count and
-    the distinct student count are exact; with a watermark on the month, the
-    state of a month is dropped once no on-time row can still reach it.
+    the distinct student count are exact; with a watermark, the state of a
+    month is dropped once no on-time row can still reach it. Event time is the
+    change month or the arrival month, whichever is earlier, so a change dated
+    in the future doesn't close months that still receive rows.
     """
+    month = F.trunc("change_date", "month")
     rows = typed_changes(stream).where(is_on_time()).select(
-        F.trunc("change_date", "month").alias("month"), "situacao", "id_discente")
-    rows = rows.withColumn("_month_ts", F.col("month").cast("timestamp"))
+        month.alias("month"), "situacao", "id_discente",
+        F.least(month, F.trunc("recorded_at", "month")).cast("timestamp").alias("event_month"))
     if watermark:
-        rows = rows.withWatermark("_month_ts", watermark)
-    per_student = rows.groupBy("_month_ts", "month", "situacao", "id_discente").agg(
+        rows = rows.withWatermark("event_month", watermark)
+    per_student = rows.groupBy("event_month", "month", "situacao", "id_discente").agg(
         F.count(F.lit(1)).alias("changes"))
-    return _start(per_student.drop("_month_ts"), path, checkpoint,
-                  available_now=available_now)
+    return _start(per_student, path, checkpoint, available_now=available_now)
 
 
 def read_monthly_counts(spark: SparkSession, path: str) -> DataFrame:
-    per_student = log_table.read_current(
-        spark, path, ["month", "situacao", "id_discente"], ["changes"])
+    counts = log_table.read_current(
+        spark, path, ["event_month", "month", "situacao", "id_discente"], ["changes"])
+    # A month with future-dated changes has several event months.
+    per_student = counts.groupBy("month", "situacao", "id_discente").agg(
+        F.sum("changes").alias("changes"))
     return per_student.groupBy("month", "situacao").agg(
         F.sum("changes").alias("changes"), F.count("id_discente").alias("students"))
