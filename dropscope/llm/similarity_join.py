@@ -117,8 +117,8 @@ def _walk(frame: DataFrame, runs: int = 0) -> DataFrame:
     """Next paths (path, set) of rows (set, sketch), from their ``path`` or from the roots of all runs."""
     def walked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 20_000):
-                part = batch.slice(at, 20_000)
+            for at in range(0, batch.num_rows, 5000):
+                part = batch.slice(at, 5000)
                 ids, sketch = part.column("set").to_numpy(), _sketch_matrix(part.column("sketch"))
                 starts = ([mixed(np.full(len(ids), run + 1, np.uint64)) for run in range(runs)]
                           or [part.column("path").to_numpy().view(np.uint64)])
@@ -136,8 +136,8 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, size, ids = _sketch_matrix(frame["sketch"]), frame["size"].to_numpy(), frame["set"].to_numpy()
         later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(frame)) - 1
         found = []
-        for at in range(0, len(frame), 2000):
-            count = later[at:at + 2000]
+        for at in range(0, len(frame), 500):
+            count = later[at:at + 500]
             a = np.repeat(np.arange(at, at + len(count)), count)
             b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
             close = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b])

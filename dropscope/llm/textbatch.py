@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 
 #: Code points handled at once; a longer text is handled alone.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 400_000
 
 _RADIX = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
