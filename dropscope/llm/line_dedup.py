@@ -96,7 +96,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # Orders lines by doc_id, then by place; null ids come first.
     place = F.coalesce("doc_id", F.lit(-1 << 62)).cast("decimal(38,0)") * (1 << 31) + F.col("no")
     places = stored(lines.select("document", "no", "id", place.cast("decimal(38,0)").alias("place")), "lines-places")
-    firsts = places.groupBy("id").agg(F.min("place").alias("first"))
+    firsts = places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
 
     own, probes = segment_keys(F.col("line"))
     keys = (lines.select("id", own.alias("own"), probes.alias("probes"))
@@ -121,8 +121,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     later = (near.join(first_a, "a").join(first_b, "b")
              .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
              .distinct().withColumn("later", F.lit(True)))
-    return (places.join(firsts, "id").join(later, "id", "left")
-            .where((F.col("place") > F.col("first")) | F.col("later"))
+    # A table of its own, so that the join may split a line with very many places.
+    repeated = stored(firsts.join(later, "id", "left").where("rows > 1 or later").drop("rows"), "lines-repeated")
+    return (places.join(repeated, "id").where((F.col("place") > F.col("first")) | F.col("later"))
             .groupBy("document").agg(F.sort_array(F.collect_set("no")).alias("lines")))
 
 
