@@ -231,7 +231,8 @@ def _classes(documents: DataFrame, recall: float) -> DataFrame:
         F.first("sketch").alias("sketch")), "join-sets")
     groups = stored(connected_components(candidate_links(sets.select("set", "size", "sketch"), recall)), "join-groups")
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Sizes and names of groups are tables of their own, so that the joins may split a very large group.
+    sizes = stored(groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "join-sizes")
     wanted = (groups.join(sizes, "root").join(sets.select(F.col("set").alias("node"), "first_id", "copies"), "node")
               .select(F.col("node").alias("set"), "root", "blocks", "copies", "first_id"))
 
@@ -262,7 +263,8 @@ def _classes(documents: DataFrame, recall: float) -> DataFrame:
               .join(compared.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
               .join(classes.withColumnRenamed("node", "set"), "set", "left")
               .withColumn("root", F.coalesce("root", "set")))
-    names = linked.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    linked = stored(linked, "join-linked")
+    names = stored(linked.groupBy("root").agg(F.min("first_id").alias("class_id")), "join-names")
     found = linked.join(names, "root").select(
         "set", "root", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     texts = rows.select("doc_id", "text_hash", F.when(F.col("size") > 0, F.col("set")).alias("set"))
