@@ -38,18 +38,27 @@ def _folder_key(folder: str) -> str:
 
 # --- landed CSV files -------------------------------------------------------
 
+def _ingest(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Write the aligned table of one kind of landed files, and next to it the
+    files that were skipped; returns the aligned table as written."""
+    files = read_table(spark, folder, "landing_files")
+    path = run_dir(spark, "landing", _folder_key(folder), kind)
+    aligned = landing.ingest_folder(files, kind)
+    aligned.write.parquet(path + "/aligned")
+    landing.rejected_files(files.where(F.col("folder") == kind)).write.parquet(path + "/rejected")
+    return spark.read.schema(aligned.schema).parquet(path + "/aligned")
+
+
 def landing_students_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest_folder(read_table(spark, folder, "landing_files"),
-                                 "dados_pessoais_discentes")
+    return _ingest(spark, folder, "dados_pessoais_discentes")
 
 
 def landing_enrolments_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest_folder(read_table(spark, folder, "landing_files"), "matriculas")
+    return _ingest(spark, folder, "matriculas")
 
 
 def landing_status_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.ingest_folder(read_table(spark, folder, "landing_files"),
-                                 "situacao_discentes")
+    return _ingest(spark, folder, "situacao_discentes")
 
 
 def landing_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +99,11 @@ def cohort_enrolments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrolment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean and the quarantine table, and count what is in quarantine."""
     r = _records(spark, folder)
-    return enr.enrolment_quarantine(r.enrolment_rows, r.student_records)
+    path = run_dir(spark, "enrolments", _folder_key(folder))
+    enr.split_enrolments(r.enrolment_rows, r.student_records, path)
+    return enr.enrolment_quarantine(spark.read.parquet(path).where(~F.col("valid")))
 
 
 def orphan_enrolments_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +273,7 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     training = _training(spark, folder)
-    path = job_dir(spark, "training_csv", _folder_key(folder))
+    path = run_dir(spark, "training_csv", _folder_key(folder))
     csv_io.write_csv(training, path)
     return csv_io.read_csv(spark, path, training.schema)
 
@@ -374,7 +386,7 @@ def fitted_dropout_model(spark: SparkSession, folder: str, kind: str = "forest")
     with _MODELS_LOCK:
         if key in _MODELS:
             return _MODELS[key]
-        base = job_dir(spark, "dropout_model", _folder_key(folder), kind)
+        base = run_dir(spark, "dropout_model", _folder_key(folder), kind)
         training = training_table(spark, folder)
         train, test = mdl.split_sides(training)
         model = mdl.train_model(training, train, kind)
@@ -426,8 +438,8 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
 def active_student_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     f = fitted_dropout_model(spark, folder)
     scores = mdl.risk_scores(f.model, _candidates(spark, folder))
-    path = job_dir(spark, "risk_scores", _folder_key(folder))
-    scores.write.mode("overwrite").parquet(path)
+    path = run_dir(spark, "risk_scores", _folder_key(folder))
+    scores.write.parquet(path)
     return spark.read.parquet(path)
 
 

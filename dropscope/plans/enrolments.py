@@ -9,42 +9,55 @@ combined per map task before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropscope.functions.text import (
     categorize_outcome, is_blank, is_unparsable_number, normalize_key,
     parse_number, strip, true_text_flag)
-from dropscope.operators.rows import distinct_source_rows
+from dropscope.operators.rows import SOURCE_ROW, distinct_source_rows
 from dropscope.plans.students import cohort_keys, keyed_records
 
 TYPED_COLUMNS = ("id_discente", "id_turma", "descricao", "categoria", "media_final",
                  "numero_total_faltas", "reposicao", "src_file", "src_line")
 
 
-def typed_enrolments(enrolment_rows: DataFrame) -> DataFrame:
+# Typed columns that come from a raw column of another name.
+RAW_NAMES = {"id_discente": "discente", "categoria": "descricao"}
+
+
+def typed_enrolments(enrolment_rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Enrolment rows with a normalised key, outcome category and parsed values.
 
     Grades use a decimal comma; a grade or absence text that is not a plain
     number is null. The make-up flag is 1 only for the exact text ``True``.
+    With ``columns``, only these typed columns are returned.
     """
-    return enrolment_rows.select(
-        normalize_key("discente").alias("id_discente"),
-        "id_turma", "descricao",
-        categorize_outcome("descricao").alias("categoria"),
-        parse_number("media_final", decimal_comma=True).alias("media_final"),
-        parse_number("numero_total_faltas").alias("numero_total_faltas"),
-        true_text_flag("reposicao").alias("reposicao"),
-        "ano", "periodo", "src_file", "src_line")
-
-
-def distinct_typed_enrolments(enrolment_rows: DataFrame) -> DataFrame:
+    typed = {
+        "id_discente": normalize_key("discente"),
+        "id_turma": F.col("id_turma"),
+        "descricao": F.col("descricao"),
+        "categoria": categorize_outcome("descricao"),
+        "media_final": parse_number("media_final", decimal_comma=True),
+        "numero_total_faltas": parse_number("numero_total_faltas"),
+        "reposicao": true_text_flag("reposicao"),
+        **{c: F.col(c) for c in ("ano", "periodo", *SOURCE_ROW)},
+    }
+    return enrolment_rows.select(*[typed[c].alias(c) for c in columns or typed])
+
+
+def distinct_typed_enrolments(enrolment_rows: DataFrame,
+                              columns: Sequence[str] | None = None) -> DataFrame:
     """Typed enrolment rows of all students, each source row once.
 
     Raw rows are de-duplicated before parsing, so parsing runs after the
-    shuffle (in parallel, once per source row) instead of on every copy.
+    shuffle (in parallel, once per source row) instead of on every copy. With
+    ``columns``, only what these typed columns need is read and shuffled.
     """
-    return typed_enrolments(distinct_source_rows(enrolment_rows))
+    raw = columns and list(dict.fromkeys([*SOURCE_ROW, *(RAW_NAMES.get(c, c) for c in columns)]))
+    return typed_enrolments(distinct_source_rows(enrolment_rows, raw), columns)
 
 
 def cohort_enrolment_rows(enrolment_rows: DataFrame, student_records: DataFrame) -> DataFrame:
@@ -93,25 +106,19 @@ def validate_enrolments(enrolment_rows: DataFrame, student_records: DataFrame) -
     return flagged.withColumn("reason", _first_failing_rule()).drop("_known", "_key")
 
 
-def enrolment_quarantine(enrolment_rows: DataFrame, student_records: DataFrame) -> DataFrame:
-    """Failing enrolment rows with their first failing rule and copy count."""
-    checked = validate_enrolments(enrolment_rows, student_records)
+def enrolment_quarantine(checked: DataFrame) -> DataFrame:
+    """Failing rows among checked ones, with their first failing rule and copy count."""
     return (checked.where(F.col("reason").isNotNull())
             .groupBy("src_file", "src_line", "discente", "reason")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def split_enrolments(enrolment_rows: DataFrame, student_records: DataFrame,
-                     clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to ``clean_path`` and failing rows to ``quarantine_path``."""
-    checked = validate_enrolments(enrolment_rows, student_records).persist()
-    try:
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").parquet(clean_path))
-        (checked.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        checked.unpersist()
+def split_enrolments(enrolment_rows: DataFrame, student_records: DataFrame, path: str) -> None:
+    """Write valid rows to ``<path>/valid=true`` and failing rows, with their
+    reason, to ``<path>/valid=false``, in one pass; ``path`` must be new."""
+    checked = validate_enrolments(enrolment_rows, student_records)
+    (checked.withColumn("valid", F.col("reason").isNull())
+     .write.partitionBy("valid").parquet(path))
 
 
 def orphan_enrolments_by_file(enrolment_rows: DataFrame,

@@ -156,10 +156,10 @@ def training_table(student_records: DataFrame, enrolment_rows: DataFrame,
 
 
 def write_training_table(training: DataFrame, path: str) -> DataFrame:
-    """Persist the training table as Parquet (overwriting) and return it re-read.
+    """Persist the training table as a new Parquet folder and return it re-read.
 
     Reading the written table back cuts the lineage, so model fitting and
     repeated scoring do not recompute the feature pipeline.
     """
-    training.write.mode("overwrite").parquet(path)
+    training.write.parquet(path)
     return training.sparkSession.read.parquet(path)

@@ -204,12 +204,13 @@ class DropoutModel:
             F.when(prob > 0.5, 1).otherwise(0).alias("prediction"))
 
     def save(self, path: str) -> None:
+        """Write the model below ``path``, where none may be yet."""
         spark = SparkSession.getActiveSession()
-        self.classifier.write().overwrite().save(path + "/classifier")
+        self.classifier.save(path + "/classifier")
         spark.createDataFrame([(self.prep.to_json(), ",".join(self.features),
                                 type(self.classifier).__name__)],
                               "prep string, features string, kind string") \
-            .write.mode("overwrite").json(path + "/preparation")
+            .write.json(path + "/preparation")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DropoutModel":

@@ -27,7 +27,9 @@ def _rows_of(category: str):
 def section_outcome_stats(enrolment_rows: DataFrame, sections: DataFrame) -> DataFrame:
     """Per section: rows, distinct students, outcome counts, mean grade and
     failure rate among graded outcomes."""
-    rows = distinct_typed_enrolments(enrolment_rows).where(F.col("id_turma").isNotNull())
+    rows = distinct_typed_enrolments(
+        enrolment_rows, ("id_turma", "id_discente", "categoria", "media_final")).where(
+        F.col("id_turma").isNotNull())
     per_student = rows.groupBy("id_turma", "id_discente").agg(
         _count().alias("_rows"),
         _rows_of("aprovada").alias("_ap"), _rows_of("reprovada").alias("_rep"),
@@ -50,11 +52,15 @@ def component_failure_top20(enrolment_rows: DataFrame, sections: DataFrame,
                             min_students: int = 30, top_n: int = 20) -> DataFrame:
     """The components with the highest failure rate among those graded for at
     least ``min_students`` students."""
-    rows = distinct_typed_enrolments(enrolment_rows).where(
+    rows = distinct_typed_enrolments(
+        enrolment_rows, ("id_turma", "id_discente", "categoria")).where(
         F.col("categoria").isin("aprovada", "reprovada"))
-    with_code = rows.join(sections.select("id_turma", "codigo_componente"), "id_turma")
-    per_student = with_code.groupBy("codigo_componente", "id_discente").agg(
+    # Counted per section first, so that the hot section's rows never meet in the join.
+    per_section = rows.groupBy("id_turma", "id_discente").agg(
         _count().alias("_g"), _rows_of("reprovada").alias("_r"))
+    with_code = per_section.join(sections.select("id_turma", "codigo_componente"), "id_turma")
+    per_student = with_code.groupBy("codigo_componente", "id_discente").agg(
+        F.sum("_g").alias("_g"), F.sum("_r").alias("_r"))
     per_code = per_student.groupBy("codigo_componente").agg(
         F.count("id_discente").alias("students"),
         F.sum("_g").alias("graded"), F.sum("_r").alias("_failed"))
@@ -121,7 +127,7 @@ def approx_students_per_section(enrolment_rows: DataFrame, rsd: float = 0.01) ->
 def approx_grade_quantiles_by_course(enrolment_rows: DataFrame, sections: DataFrame,
                                      accuracy: int = 10_000) -> DataFrame:
     """Exact grade counts and approximate quartiles per owning course."""
-    rows = distinct_typed_enrolments(enrolment_rows).where(F.col("media_final").isNotNull())
+    rows = distinct_typed_enrolments(enrolment_rows, ("id_turma", "media_final")).where(F.col("media_final").isNotNull())
     with_course = rows.join(sections.select("id_turma", "course_id"), "id_turma")
     q = F.percentile_approx("media_final", [0.25, 0.5, 0.75], accuracy)
     per = with_course.groupBy("course_id").agg(_count().alias("n"), q.alias("_q"))
@@ -131,15 +137,16 @@ def approx_grade_quantiles_by_course(enrolment_rows: DataFrame, sections: DataFr
 
 def grade_histogram_by_component(enrolment_rows: DataFrame, sections: DataFrame) -> DataFrame:
     """Final grades per component in one-point bins (0 to 10)."""
-    rows = distinct_typed_enrolments(enrolment_rows).where(F.col("media_final").isNotNull())
-    with_code = rows.join(sections.select("id_turma", "codigo_componente"), "id_turma")
+    rows = distinct_typed_enrolments(enrolment_rows, ("id_turma", "media_final")).where(F.col("media_final").isNotNull())
     bin_ = F.least(F.greatest(F.floor("media_final"), F.lit(0)), F.lit(10)).cast("int")
-    return with_code.groupBy("codigo_componente", bin_.alias("bin")).agg(_count().alias("n"))
+    per_section = rows.groupBy("id_turma", bin_.alias("bin")).agg(_count().alias("n"))
+    with_code = per_section.join(sections.select("id_turma", "codigo_componente"), "id_turma")
+    return with_code.groupBy("codigo_componente", "bin").agg(F.sum("n").alias("n"))
 
 
 def absence_by_outcome(enrolment_rows: DataFrame) -> DataFrame:
     """Absence statistics per outcome category."""
-    rows = distinct_typed_enrolments(enrolment_rows)
+    rows = distinct_typed_enrolments(enrolment_rows, ("categoria", "numero_total_faltas"))
     return rows.groupBy("categoria").agg(
         _count().alias("rows"), F.count("numero_total_faltas").alias("with_absences"),
         F.avg("numero_total_faltas").alias("mean_absences"),
@@ -152,7 +159,7 @@ def outcome_category_counts(enrolment_rows: DataFrame) -> DataFrame:
     One pass over the rows; the two exact distinct counts share one expand
     step whose partial aggregation removes repeats before the shuffle.
     """
-    rows = distinct_typed_enrolments(enrolment_rows)
+    rows = distinct_typed_enrolments(enrolment_rows, ("ano", "periodo", "categoria", "id_turma", "id_discente"))
     return rows.groupBy(strip("ano").alias("ano"), strip("periodo").alias("periodo"),
                         "categoria").agg(
         _count().alias("rows"), F.count_distinct("id_turma").alias("sections"),
@@ -164,7 +171,7 @@ PANDEMIC_YEARS = (2020, 2021)
 
 def term_outcome_trend(enrolment_rows: DataFrame) -> DataFrame:
     """Failure and withdrawal rates and mean grade per term."""
-    rows = distinct_typed_enrolments(enrolment_rows).select(
+    rows = distinct_typed_enrolments(enrolment_rows, ("ano", "periodo", "categoria", "media_final")).select(
         parse_int("ano").alias("ano"), parse_int("periodo").alias("periodo"),
         "categoria", "media_final").where(
         F.col("ano").isNotNull() & F.col("periodo").isNotNull())
@@ -189,7 +196,7 @@ def co_enrolled_component_pairs(enrolment_rows: DataFrame, sections: DataFrame,
     from all rows of a section; the hot section contributes one component
     per (student, term) like any other.
     """
-    rows = (distinct_typed_enrolments(enrolment_rows)
+    rows = (distinct_typed_enrolments(enrolment_rows, ("id_turma", "id_discente", "ano", "periodo"))
             .where(F.col("id_discente").isNotNull())
             .join(sections.select("id_turma", "codigo_componente"), "id_turma")
             .select("id_discente", strip("ano").alias("ano"),

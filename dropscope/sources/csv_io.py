@@ -13,8 +13,8 @@ CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"',
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder, replacing any previous content."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a new CSV folder; fails if ``path`` exists."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from dropscope.sources import landing
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -84,6 +87,7 @@ def test_csv_round_trip_keeps_separators_and_quotes(spark, tmp_path):
     df = spark.createDataFrame([("a;b", 1), ('say "hi"', 2)], "t string, n int")
     path = str(tmp_path / "out")
     csv_io.write_csv(df, path)
-    csv_io.write_csv(df, path)
+    with pytest.raises(AnalysisException):  # what lies at the path is never replaced
+        csv_io.write_csv(df.limit(0), path)
     back = csv_io.read_csv(spark, path, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == [("a;b", 1), ('say "hi"', 2)]
