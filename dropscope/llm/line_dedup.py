@@ -1,11 +1,10 @@
 """Removing lines that repeat an earlier line, or nearly so, with SQL functions only.
 
-Two lines within EDITS edits share one of EDITS + 1 segments at nearly the same
-place. So every line is cut into that many segments, and lines of equal or
-slightly greater length are looked up by their substrings at the few places
-where a shared segment can lie. A banded bit-parallel edit distance verifies
-the pairs: each bit stands for a diagonal of the band, each word for a number
-of edits.
+Two lines may differ by one edit for each EDIT_CHARS characters. So few edits
+leave a stretch in common whose least length is known. Of every window of that
+length the substring with the least hash is taken, so that near lines share at
+least one of these, at nearly the same place. Lines that do are compared by
+their edit distance.
 """
 
 from __future__ import annotations
@@ -15,77 +14,63 @@ from pyspark.sql import functions as F
 
 from dropscope.llm.tables import stored
 
-EDITS = 1
+#: One edit is allowed for each so many characters of the longer line.
+EDIT_CHARS = 25
 #: Shorter lines say too little to count as repeated; they stay.
 LEAST_CHARS = 30
+#: Length of the substrings by which near lines are found.
+GRAM = 8
+#: Bits that hold a substring's place beside its hash.
+PLACE_BITS = 24
 
 
-def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
-    """Whether two strings are at most ``edits`` insertions, deletions and changes apart.
+def within_edits(a: Column, b: Column, edits: int | Column) -> Column:
+    """Whether two strings are at most ``edits`` insertions, deletions and changes apart."""
+    return F.call_function("levenshtein", a, b, edits if isinstance(edits, Column) else F.lit(edits)) >= 0
 
-    Bit d of word e says: after the letters read of a, d - edits more letters
-    of b can be matched with at most e edits.
-    """
-    width = 2 * edits + 1
-    whole = (1 << width) - 1
-
-    def spread(words: list[Column]) -> list[Column]:
-        """With letters of b that a lacks: one more edit, one diagonal up."""
-        out = [words[0]]
-        for word in words[1:]:
-            out.append(word.bitwiseOR(F.shiftleft(out[-1], 1).bitwiseAND(F.lit(whole))))
-        return out
-
-    def step(pair: Column, state: Column, i: Column) -> Column:
-        letter = F.get(pair["a"], i)
-        same = F.lit(0)
-        for d in range(width):
-            same = same + F.when(F.get(pair["b"], i + d - edits) == letter, 1 << d).otherwise(0)
-        words = [state[f"e{e}"] for e in range(edits + 1)]
-        new = [words[0].bitwiseAND(same)]
-        for e in range(1, edits + 1):
-            fewer = words[e - 1]
-            new.append(words[e].bitwiseAND(same).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)))
-        return F.struct(*(w.alias(f"e{e}") for e, w in enumerate(spread(new))))
-
-    start = F.struct(*(w.alias(f"e{e}") for e, w in enumerate(
-        spread([F.lit(1 << edits)] + [F.lit(1 << edits)] * edits))))
-    size = F.length(a)
-    last = F.length(b) - size + edits
-    places = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
-    # As the only element of an array, the letters are split once and not for every step.
-    letters = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
-    reached = F.get(F.transform(letters, lambda pair: F.aggregate(
-        places, start, lambda state, i: step(pair, state, i))[f"e{edits}"]), F.lit(0))
-    ends = F.lit(False)
-    for d in range(width):
-        ends = ends | ((last == d) & (reached.bitwiseAND(F.lit(1 << d)) != 0))
-    return ends
 
+def allowed_edits(length: Column) -> Column:
+    """How many edits a line may be away from one that is no longer than it."""
+    return F.floor(length / EDIT_CHARS).cast("int")
 
-def segment_keys(line: Column, edits: int = EDITS) -> tuple[Column, Column]:
-    """Keys of a line's own segments, and those under which it finds lines as long or shorter."""
-    size = F.length(line)
-    parts = edits + 1
 
-    def bounds(length: Column, i: int) -> tuple[Column, Column]:
-        return F.floor(length * i / parts).cast("int"), F.floor(length * (i + 1) / parts).cast("int")
+def line_keys(line: Column) -> Column:
+    """Structs (key, at) of a line; lines within their allowed edits share a key, ``at`` at most as far apart.
 
-    def key(length: Column, i: int, start: Column, chars: Column) -> Column:
-        return F.xxhash64(length, F.lit(i), F.substring(line, start + 1, chars))
+    Keys hold for lines of one level, whose lengths are EDIT_CHARS * unit to
+    twice that, and for one part of the line. What lies close to the next level
+    or part has keys for both.
+    """
+    size = F.length(line)
 
-    own, probes = [], []
-    for i in range(parts):
-        start, end = bounds(size, i)
-        own.append(key(size, i, start, end - start))
-        for shorter in range(edits + 1):
-            length = size - shorter
-            start, end = bounds(length, i)
-            # Edits before the segment shift it by at most i; those after it by what is left.
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                if shorter or shift:
-                    probes.append(key(length, i, start + shift, end - start))
-    return F.array(*own), F.array(*probes)
+    def keys(letters: Column, unit: Column) -> Column:
+        # The edits cut a line of j * EDIT_CHARS characters into j + 1 stretches at most.
+        stretch = F.ceil((EDIT_CHARS - 1) * unit / (unit + 1)).cast("int")
+        window = stretch - GRAM + 1
+        grams = F.transform(F.sequence(F.lit(1), size - GRAM + 1), lambda i: F.shiftleft(
+            F.xxhash64(F.slice(letters, i, GRAM)), PLACE_BITS).bitwiseOR(i.cast("long")))
+        least = F.transform(F.array(grams), lambda held: F.array_distinct(F.transform(
+            F.sequence(F.lit(1), size - stretch + 1), lambda i: F.array_min(F.slice(held, i, window)))))[0]
+        # Twice the level's most edits fit many times into a part.
+        part = unit * 16
+
+        def placed(gram: Column) -> Column:
+            at = gram.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+            own, near = F.floor(at / part), F.floor((at + 2 * unit) / part)
+            return F.transform(F.array_distinct(F.array(own, near)), lambda k: F.struct(
+                F.xxhash64(unit, k, F.shiftright(gram, PLACE_BITS)).alias("key"), at.alias("at")))
+
+        return F.flatten(F.transform(least, placed))
+
+    def unit_of(length: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1), F.length(F.bin(F.floor(length / EDIT_CHARS))) - 1)
+
+    # The longest line that may be near: its length less its allowed edits is at most this one's.
+    longest = F.floor(size * EDIT_CHARS / (EDIT_CHARS - 1)).cast("int")
+    units = F.array_distinct(F.array(unit_of(size), unit_of(longest)))
+    # As the only element of an array, the letters are split once and not for every step.
+    return F.flatten(F.transform(F.array(F.split(line, "")), lambda letters: F.flatten(
+        F.transform(units, lambda unit: keys(letters, unit)))))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -98,25 +83,26 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     places = stored(lines.select("document", "no", "id", place.cast("decimal(38,0)").alias("place")), "lines-places")
     firsts = places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
 
-    own, probes = segment_keys(F.col("line"))
-    keys = (lines.select("id", own.alias("own"), probes.alias("probes"))
-            .select("id", F.explode(F.concat(
-                F.transform("own", lambda k: F.struct(k.alias("key"), F.lit(True).alias("own"))),
-                F.transform("probes", lambda k: F.struct(k.alias("key"), F.lit(False).alias("own"))))).alias("k"))
-            .groupBy("k.key", "id").agg(F.max("k.own").alias("own")))
-    keys = stored(keys, "lines-keys")
+    long = lines.where(F.length("line") >= EDIT_CHARS - 1).select("id", "line").distinct()
+    keys = stored(long.select("id", F.length("line").alias("size"), F.explode(line_keys(F.col("line"))).alias("k"))
+                  .select("k.key", "id", "size", "k.at"), "lines-keys")
     # Most keys belong to one line; they go before the join.
     met = keys.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
     keys = stored(keys.join(met, "key", "left_semi"), "lines-met")
-    pairs = (keys.where("own").select("key", F.col("id").alias("a"))
-             .join(keys.select("key", F.col("id").alias("b"), "own"), "key").where("a < b or (a != b and not own)")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    one, other = (keys.select("key", F.col("id").alias(x), F.col("size").alias(f"size_{x}"),
+                              F.col("at").alias(f"at_{x}")) for x in "ab")
+    edits = allowed_edits(F.greatest("size_a", "size_b"))
+    pairs = (one.join(other, "key").where((F.col("a") < F.col("b")) & (F.abs(F.col("size_a") - F.col("size_b")) <= edits)
+                                          & (F.abs(F.col("at_a") - F.col("at_b")) <= edits))
+             .select("a", "b").distinct())
     pairs = stored(pairs, "lines-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
     # The wanted lines grow with the input, so they are never sent to every task.
     texts = stored(lines.select("id", "line").join(wanted.hint("merge"), "id", "left_semi").distinct(), "lines-texts")
     one, other = (texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-    near = pairs.join(one, "a").join(other, "b").where(within_edits(F.col("line_a"), F.col("line_b"))).select("a", "b")
+    edits = allowed_edits(F.greatest(F.length("line_a"), F.length("line_b")))
+    near = (pairs.join(one, "a").join(other, "b").where(within_edits(F.col("line_a"), F.col("line_b"), edits))
+            .select("a", "b"))
     first_a, first_b = (firsts.select(F.col("id").alias(x), F.col("first").alias(f"first_{x}")) for x in "ab")
     later = (near.join(first_a, "a").join(first_b, "b")
              .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
@@ -130,8 +116,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_removed and the text without repeated lines.
 
-    A line of at least LEAST_CHARS characters goes if an earlier one, in the
-    same document or one with a smaller doc_id, is at most EDITS edits away.
+    A line of at least LEAST_CHARS characters goes if an earlier one, in the same
+    document or one with a smaller doc_id, is the same but for one edit at most
+    for each EDIT_CHARS characters of the longer line.
     The order of two rows with one doc_id goes by line number; equal rows count
     as one document, whose lines are judged once. A null text stays null and
     has no lines.

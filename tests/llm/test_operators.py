@@ -106,6 +106,27 @@ def test_repeated_lines(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_near_for_their_length(spark):
+    """The longer the line, the more edits it may be away from an earlier one."""
+    rng = np.random.default_rng(14)
+    lines = [_text(rng, words)[:size] for words, size in ((20, 40), (40, 101), (90, 250), (200, 801)) for _ in range(8)]
+    for line in lines[:]:
+        for edits in (len(line) // 25, len(line) // 25 + 2):
+            # Made-up misspellings, spread over the line as evenly as can be.
+            letters = list(line)
+            for k, at in enumerate(np.linspace(0, len(line) - 1, edits + 2).astype(int)[1:-1]):
+                letters[at] = ("", "#", letters[at] + "#")[k % 3]
+            lines.append("".join(letters))
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    a, b = (table.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    longer = F.greatest(F.length("text_a"), F.length("text_b"))
+    near = a.join(b, F.col("a") < F.col("b")).where(F.levenshtein("text_a", "text_b") <= F.floor(longer / 25))
+    want = {r["b"] for r in near.collect()}
+    assert set(range(32, 96, 2)) <= want and len(want) < 64
+    got = line_dedup.without_repeated_lines(table).where("n_removed = 1").collect()
+    assert {r["doc_id"] for r in got} == want
+
+
 def test_mix_reaches_targets(docs, empty):
     got = mixing.copies(docs).collect()
     words = {(r["doc_id"], r["source"]): len(re.findall(mixing.WORD, r["text"] or "")) for r in docs.collect()}
