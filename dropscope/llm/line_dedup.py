@@ -16,8 +16,6 @@ from dropscope.llm.tables import stored
 
 #: One edit is allowed for each so many characters of the longer line.
 EDIT_CHARS = 25
-#: Shorter lines say too little to count as repeated; they stay.
-LEAST_CHARS = 30
 #: Length of the substrings by which near lines are found.
 GRAM = 8
 #: Bits that hold a substring's place beside its hash.
@@ -77,7 +75,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """document and line numbers (``lines``) of what repeats an earlier line; first come doc_id, then place."""
     lines = (documents.select(F.xxhash64("doc_id", "text").alias("document"), "doc_id",
                               F.posexplode(F.split("text", "\n")).alias("no", "line"))
-             .where(F.length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line")))
+             .where("line != ''").withColumn("id", F.xxhash64("line")))
     # Orders lines by doc_id, then by place; null ids come first.
     place = F.coalesce("doc_id", F.lit(-1 << 62)).cast("decimal(38,0)") * (1 << 31) + F.col("no")
     places = stored(lines.select("document", "no", "id", place.cast("decimal(38,0)").alias("place")), "lines-places")
@@ -116,9 +114,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_removed and the text without repeated lines.
 
-    A line of at least LEAST_CHARS characters goes if an earlier one, in the same
-    document or one with a smaller doc_id, is the same but for one edit at most
-    for each EDIT_CHARS characters of the longer line.
+    A line goes if an earlier one, in the same document or one with a smaller
+    doc_id, is the same but for one edit at most for each EDIT_CHARS characters
+    of the longer line; shorter lines must be equal. Empty lines stay.
     The order of two rows with one doc_id goes by line number; equal rows count
     as one document, whose lines are judged once. A null text stays null and
     has no lines.

@@ -100,8 +100,9 @@ def test_edit_distance_in_sql(spark):
 
 def test_repeated_lines(docs, empty):
     got = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(docs).collect()}
-    # Document 32 holds a line first; 33 repeats it as it is and with one more letter.
-    assert got[32]["n_removed"] == 0 and got[33]["n_removed"] == 2 and got[33]["text"] == "short"
+    # Document 32 holds all lines first; 33 repeats one as it is and with one more letter, and a short one.
+    assert got[32]["n_removed"] == 0 and got[33]["n_removed"] == 3 and got[33]["text"] == ""
+    assert got[26]["n_removed"] == 0 and got[27]["n_removed"] == 1 and got[28]["text"] == "one two three"
     assert got[23]["text"] is None and got[23]["n_lines"] == 0 and got[20]["text"] == ""
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
