@@ -166,7 +166,10 @@ def hits(texts: list, automaton: Automaton) -> np.ndarray:
 
 
 def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
-    """Words and stems (``*``) that occur in toxic texts far more often than chance allows."""
+    """Words and stems (``*``) that occur in toxic texts far more often than chance allows.
+
+    Words that a chosen term begins, or that begin one, come on top of ``limit``.
+    """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     sample = sample.select("label", words.alias("words"))
     # Near copies of one text would make its own words look telling; they mostly share a min-hash of long words.
@@ -192,12 +195,16 @@ def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
     rows = (counted.where((F.col("texts") - F.col("toxic") <= 0.03 * F.col("toxic")) & (surprise > 14))
             .orderBy(F.desc("toxic"), F.length("term").desc(), "term").limit(20 * limit).collect())
     chosen: list[str] = []
+    beside: list[str] = []
     for row in sorted(rows, key=lambda r: (-r["toxic"], r["term"].endswith("*"), -len(r["term"]), r["term"])):
         term, same = row["term"], [t for t in chosen if t[:4] == row["term"][:4]]
         covered = any(term.startswith(t.rstrip("*")) or t.startswith(term.rstrip("*")) for t in same)
-        if not covered and len(chosen) < limit:
+        if covered and not term.endswith("*"):
+            # A stem matches exactly only; the word itself also matches with one edit.
+            beside.append(term)
+        elif not covered and len(chosen) < limit:
             chosen.append(term)
-    return chosen
+    return chosen + beside
 
 
 def fit_weights(found: np.ndarray, labels: np.ndarray, strength: float = 0.5) -> np.ndarray:

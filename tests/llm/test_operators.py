@@ -239,3 +239,15 @@ def test_lexicon_automaton():
     assert (counts > 0)[:, :4].tolist() == [[False, True, False, False], [False, True, False, False],
                                             [True, False, False, False], [False, False, True, False],
                                             [True, False, False, False], [False] * 4, [False] * 4]
+
+
+def test_misspelled_word_beside_its_stem(spark):
+    """An inflected form makes the stem the commoner term; the word is still found with one edit."""
+    rng = np.random.default_rng(16)
+    # Made-up texts, half of the toxic ones with the inflected form.
+    added = ["stupid"] * 40 + ["stupidity"] * 40 + [""] * 320
+    rows = [(f"{_text(rng, 40)} {word}", int(word != "")) for word in added]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert any(t.endswith("*") and "stupid".startswith(t[:-1]) for t in terms)
+    counts = toxicity.hits(["you st0pid", "you stpid", "you stupid", "you study"], toxicity.compile_lexicon(terms))
+    assert (counts > 0)[:, :2].tolist() == [[False, True], [False, True], [True, False], [False, False]]
