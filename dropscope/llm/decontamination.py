@@ -1,7 +1,7 @@
 """Finding test items that leaked into training texts.
 
 The items form a BM25 index whose scores are scaled so that an item scores 1
-against itself. Every passage of every text is a query. As in block-max WAND,
+against itself. Every passage of every text is a query. As in MaxScore,
 an item's commonest terms can't lift it over the threshold alone, so passages
 are first bounded by the other terms, for a block of items at a time; only
 pairs whose bound passes are scored in full. What scores above the threshold
