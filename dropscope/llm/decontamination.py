@@ -6,11 +6,14 @@ an item's commonest terms can't lift it over the threshold alone, so passages
 are first bounded by the other terms, for a block of items at a time; only
 pairs whose bound passes are scored in full. What scores above the threshold
 must then share word sequences with the item's question and with its answer.
+Items too short for scores are searched as whole word sequences. In scripts
+without spaces each character counts as a word.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +21,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropscope.llm.textbatch import chunks, mixed, words_of
+from dropscope.llm.textbatch import Words, chunks, mixed, words_of
 
 K1, B = 1.2, 0.75
 #: Least share of an item's own score that a passage must reach.
 THRESHOLD = 0.5
 #: Least share of the word triples of question and answer found in the passage.
 OVERLAP = 0.5
-#: Items with fewer words can't be told from chance and are left out.
+#: Items with fewer words must occur as they are.
 LEAST_WORDS = 8
+#: Items with fewer words can't be told from chance and are left out.
+LEAST_SEQUENCE = 3
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff])")
 #: Part of an item that counts as its answer: the last quarter, at least this many words.
 ANSWER_WORDS = 5
 #: Most items in one index; a larger test set is searched index by index.
@@ -49,12 +57,29 @@ class ItemIndex(NamedTuple):
     impacts: np.ndarray
     needed: np.ndarray     # by item: what the deciding terms must reach
     stride: int            # words from one passage to the next; passages are twice as long
+    short: dict[int, dict[int, list[int]]]  # by number of words: ids of short items by hash of the sequence
+
+
+def _words(texts: list) -> Words:
+    return words_of([t if not t or t.isascii() else UNSPACED.sub(r" \1 ", t) for t in texts])
+
+
+def _sequences(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all sequences of n words."""
+    total = np.zeros(max(0, len(words) - n + 1), np.uint64)
+    for k in range(n):
+        total = mixed(total + words[k:k + len(total)])
+    return total
 
 
 def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     """Index items (id, text)."""
-    found = words_of([text for _, text in items])
+    found = _words([text for _, text in items])
     words = np.split(found.hashes, np.searchsorted(found.text, np.arange(1, len(items))))
+    short: dict[int, dict[int, list[int]]] = {}
+    for (item, _), w in zip(items, words, strict=False):
+        if LEAST_SEQUENCE <= len(w) < LEAST_WORDS:
+            short.setdefault(len(w), {}).setdefault(int(_sequences(w, len(w))[0]), []).append(item)
     keep = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
     ids, words = [items[i][0] for i in keep], [words[i] for i in keep]
     mean = sum(map(len, words)) / max(1, len(words))
@@ -84,7 +109,7 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     terms, first = np.unique(of_term, return_index=True)
     return ItemIndex(ids, words, weights, terms, np.append(first, len(postings)),
                      np.array([p[1] for p in postings], np.int64), np.array([p[2] for p in postings]), needed,
-                     max(PASSAGE_WORDS, max(map(len, words), default=0)))
+                     max(PASSAGE_WORDS, max(map(len, words), default=0)), short)
 
 
 def _candidates(term: np.ndarray, segment: np.ndarray, segments: int, index: ItemIndex) -> np.ndarray:
@@ -104,19 +129,21 @@ def _candidates(term: np.ndarray, segment: np.ndarray, segments: int, index: Ite
 
 
 def _triples(words: np.ndarray) -> np.ndarray:
-    n = min(3, len(words))
-    total = np.zeros(len(words) - n + 1, np.uint64)
-    for k in range(n):
-        total = mixed(total + words[k:len(words) - n + 1 + k])
-    return total
+    return _sequences(words, min(3, len(words)))
 
 
 def search(texts: list, index: ItemIndex) -> list[list[tuple[int, float, float, float]]]:
     """For each text the items that leaked into it: (id, score, question and answer overlap)."""
-    w = words_of(texts)
+    w = _words(texts)
     out: list[dict[int, tuple]] = [{} for _ in texts]
+    whole: list[set[tuple]] = [set() for _ in texts]
+    for n, items in index.short.items():
+        sequences = _sequences(w.hashes, n)
+        same = w.text[:len(sequences)] == w.text[n - 1:n - 1 + len(sequences)]
+        for at in np.flatnonzero(same & np.isin(sequences, np.array(list(items), np.uint64))):
+            whole[w.text[at]].update((item, 1.0, 1.0, 1.0) for item in items[int(sequences[at])])
     if not len(index.terms) or not len(w.hashes):
-        return [[] for _ in texts]
+        return [sorted(found, key=str) for found in whole]
     # Segments of ``stride`` words that never cross texts, and an empty one after each text.
     first = np.searchsorted(w.text, np.arange(len(texts) + 1))
     used = -(-np.diff(first) // index.stride) + 1
@@ -146,7 +173,7 @@ def search(texts: list, index: ItemIndex) -> list[list[tuple[int, float, float,
         if min(question, answer) >= OVERLAP:
             found = (index.ids[item], score, question, answer)
             out[text][item] = max(out[text].get(item, found), found)
-    return [[found[i] for i in sorted(found)] for found in out]
+    return [[found[i] for i in sorted(found)] + sorted(more, key=str) for found, more in zip(out, whole, strict=True)]
 
 
 def leaked_items(text: Column, index: ItemIndex) -> Column:
@@ -175,7 +202,11 @@ def indexes(benchmark: DataFrame, most: int = INDEX_ITEMS):
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and leaked item, with its BM25 score and overlaps."""
+    """One row per document and leaked item, with its BM25 score and overlaps.
+
+    Items of fewer than LEAST_WORDS words are found word for word only, with
+    score and overlaps 1; those of fewer than LEAST_SEQUENCE are not searched.
+    """
     out = None
     for index in indexes(benchmark):
         found = documents.select("doc_id", F.explode(leaked_items(F.col("text"), index)).alias("leak"))

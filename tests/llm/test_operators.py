@@ -193,6 +193,15 @@ def test_leaks_are_found_and_removed(spark, docs, empty):
     assert decontamination.leaks(empty, items).count() == decontamination.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole():
+    # Made-up test items: a short question with its answer, one without spaces, a long one, and a single word.
+    items = [(1, "Capital of Peru? Lima"), (2, "日本で一番高い山は何ですか富士山"), (3, " ".join("abcdefghijkl")), (4, "one")]
+    texts = ["so: capital of peru? lima it is", "capital of Peru?", "Lima one", "質問、日本で一番高い山は何ですか富士山。", None]
+    for chosen in (items, items[:1]):
+        found = decontamination.search(texts, decontamination.build_index(chosen))
+        assert [[f[0] for f in row] for row in found] == [[1], [], [], [2] if len(chosen) > 1 else [], []]
+
+
 def test_personal_data_spans(spark, docs):
     model = personal_data.train(personal_data.labelled_table(spark))
     got = {r["doc_id"]: r["found"] for r in docs.select(
