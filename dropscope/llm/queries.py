@@ -6,11 +6,13 @@ Every function takes (spark, folder), where folder holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropscope.llm import (decontamination, line_dedup, mixing, personal_data, quality, repeated_passages,
-                           similarity_join, token_files, toxicity, vector_search)
+                           secrets, similarity_join, token_alignment, token_files, toxicity, vector_search)
 from dropscope.llm.tables import read
 from dropscope.session import run_dir
 
@@ -83,3 +85,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     model = quality.train(documents, read(spark, folder, "labels"), parts=5, held_out=0)
     return _decided(documents, quality.score(F.col("text"), model), 5, 0)
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and digest of the fixed patterns, and all spans."""
+    model = secrets.train(secrets.labelled_findings(spark))
+    found = secrets.secrets(F.col("text"), model)
+    return read(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual their links are."""
+    return token_alignment.align_corpus(read(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
