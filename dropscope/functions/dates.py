@@ -9,18 +9,19 @@ from dropscope.functions.text import ColumnOrName, strip
 
 # Accepted change-date layouts, tried in order after stripping.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def parse_change_date(c: ColumnOrName) -> Column:
-    """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` (date part) or
-    ``dd/MM/yyyy``; any other text, an impossible date or null gives null."""
+    """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` (date part; the seconds may
+    have a fraction) or ``dd/MM/yyyy``; any other text, an impossible date or
+    null gives null."""
     text = strip(c)
     return (
         F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
         .when(text.rlike(_ISO_DATETIME),
-              F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
+              F.to_date(F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))))
         .when(text.rlike(_DAY_FIRST), F.try_to_date(text, "dd/MM/yyyy"))
     )
 

@@ -21,10 +21,12 @@ from dropscope.plans import model as mdl
 from dropscope.plans import reports as rep
 from dropscope.plans import sections as sec
 from dropscope.plans import status as st
+from dropscope.plans import student_store as store
 from dropscope.plans import students as stu
 from dropscope.plans import timeline as tl
 from dropscope.session import job_dir, run_dir
 from dropscope.sources import csv_io, landing
+from dropscope.sources.bucket_table import BucketTable
 from dropscope.sources.tables import Records, read_table
 
 
@@ -71,8 +73,17 @@ def landing_header_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- student extracts -------------------------------------------------------
 
+def _student_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of students, with the extracts merged that it lacks."""
+    records = _records(spark, folder).student_records
+    table = BucketTable(spark, job_dir(spark, "students", _folder_key(folder)), "id_discente")
+    store.merge_extracts(table, records)
+    students = table.read()
+    return store.empty_students(records) if students is None else students
+
+
 def current_students(spark: SparkSession, folder: str) -> DataFrame:
-    return stu.current_students(_records(spark, folder).student_records)
+    return store.current_students(_student_store(spark, folder))
 
 
 def student_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +95,7 @@ def dropout_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def student_status_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return stu.student_status_versions(_records(spark, folder).student_records)
+    return store.status_versions(_student_store(spark, folder))
 
 
 def student_extract_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -370,8 +370,8 @@ def _change_date(expr: str) -> str:
       WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
         THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)
       WHEN regexp_full_match({t},
-                             '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-        THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE)
+                             '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?')
+        THEN CAST(try_strptime(left({t}, 19), '%Y-%m-%d %H:%M:%S') AS DATE)
       WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
         THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)
     END"""
