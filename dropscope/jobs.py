@@ -17,7 +17,9 @@ from dropscope.operators.metrics import (
     classification_report, confusion_matrix, precision_recall_at)
 from dropscope.plans import enrolments as enr
 from dropscope.plans import features as feat
+from dropscope.plans import landed, linkage
 from dropscope.plans import model as mdl
+from dropscope.plans import next_term as nxt
 from dropscope.plans import reports as rep
 from dropscope.plans import sections as sec
 from dropscope.plans import status as st
@@ -38,6 +40,12 @@ def _folder_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new folder and read it back, which cuts its lineage."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 # --- landed CSV files -------------------------------------------------------
 
 def _ingest(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -282,6 +290,19 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
     return feat.write_training_table(_training(spark, folder), path)
 
 
+def landed_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table from landed CSV files alone, written to a new folder.
+
+    The files that were skipped are written beside the rows of each kind, see ``_ingest``.
+    """
+    files = read_table(spark, folder, "landing_files")
+    training = feat.training_table(
+        landed.student_records(landing_students_ingest(spark, folder), files),
+        landed.enrolment_rows(landing_enrolments_ingest(spark, folder), files),
+        landed.status_changes(landing_status_ingest(spark, folder), files))
+    return feat.write_training_table(training, run_dir(spark, "landed_training_table", _folder_key(folder)))
+
+
 def training_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     training = _training(spark, folder)
     path = run_dir(spark, "training_csv", _folder_key(folder))
@@ -471,6 +492,19 @@ def early_warning_model(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.test_report(model, test)
 
 
+def next_term_dropout_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the terms before 2022, save the model and score each later term."""
+    r = _records(spark, folder)
+    path = run_dir(spark, "next_term_model", _folder_key(folder))
+    examples = _stored(nxt.next_term_examples(
+        stu.student_cohort(r.student_records), enr.cohort_enrolment_rows(r.enrolment_rows, r.student_records),
+        st.cohort_status_rows(r.status_changes, r.student_records)), path + "/examples")
+    past = examples.where(F.col("ano") < nxt.FIRST_TEST_YEAR)
+    model = mdl.train_model(past, past, "forest", mdl.ForestParams(max_depth=8), nxt.FEATURES)
+    model.save(path + "/model")
+    return nxt.scores_by_term(model.score(examples.where(F.col("ano") >= nxt.FIRST_TEST_YEAR)))
+
+
 def admission_year_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Train on admission years before each test year and score that year."""
     training = training_table(spark, folder)
@@ -496,7 +530,13 @@ def per_student_explanations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def same_person_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return stu.same_person_candidates(_records(spark, folder).student_records)
+    """Pairs of enrolment keys that probably name one person, written before they are returned."""
+    return _stored(linkage.same_person_candidates(read_table(spark, folder, "registration_forms")),
+                   run_dir(spark, "same_person", _folder_key(folder)))
+
+
+def dropout_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return linkage.dropout_returns(_records(spark, folder).student_records, same_person_candidates(spark, folder))
 
 
 def dropout_risk_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,33 +129,3 @@ def student_extract_changes(records: DataFrame) -> DataFrame:
                     F.explode(F.filter(diffs, lambda d: d.isNotNull())).alias("d"))
             .select("id_discente", "extracted_at", "d.column_name", "d.old_value",
                     "d.new_value"))
-
-
-# Attributes of the person that survive a re-admission under a new key (the
-# course, admission term and route do not); two keys agreeing on all of them
-# are reported as probably the same person.
-PERSON_ATTRIBUTES = ("ano_nascimento", "sexo", "raca", "cidade_origem", "estado_origem",
-                     "bairro")
-
-
-def same_person_candidates(records: DataFrame) -> DataFrame:
-    """Student keys whose current rows agree on every person attribute.
-
-    Attributes are compared after stripping, upper-casing and accent
-    folding; rows missing any attribute take no part. Candidates are
-    reported as groups (one row per key with its group id and size) rather
-    than pairs, so a large group costs one row per member.
-    """
-    from dropscope.functions.text import fold_ascii, parse_int
-
-    current = current_students(records)
-    normal = {c: fold_ascii(F.upper(strip(F.col(c).cast("string")))) for c in PERSON_ATTRIBUTES}
-    normal["ano_nascimento"] = parse_int("ano_nascimento").cast("string")
-    keyed = current.select("id_discente", *[v.alias(k) for k, v in normal.items()])
-    complete = keyed.na.drop("any").where(F.col("bairro") != "")
-    group_id = F.sha2(F.concat_ws("|", *[F.col(c) for c in PERSON_ATTRIBUTES]), 256)
-    complete = complete.withColumn("group_id", group_id)
-    sizes = (complete.groupBy("group_id").agg(F.count(F.lit(1)).alias("keys_in_group"))
-             .where(F.col("keys_in_group") > 1))
-    return complete.join(sizes, "group_id").select(
-        "id_discente", "group_id", "keys_in_group", *PERSON_ATTRIBUTES)

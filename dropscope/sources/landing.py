@@ -8,7 +8,7 @@ surrounding spaces, so fields are addressed by normalised header name, never
 by position.
 
 Format: ';' separators, '"' quoting with doubled quotes as escapes, '\\n' or
-'\\r\\n' line ends, UTF-8. A row with a non-empty field beyond the header
+'\\r\\n' line ends, UTF-8. A quoted field may hold line breaks. A row with a non-empty field beyond the header
 rejects its whole file; short rows are padded with nulls; empty fields are
 null.
 """
@@ -39,6 +39,28 @@ COLUMNS_BY_FOLDER = {
 }
 
 
+# A quote within an unquoted field, such as 5" pipe; it opens nothing.
+STRAY_QUOTE = '[^;\r\n"]"(?:"")*[^;\r\n"]'
+# Stands for a line break inside quotes while a text is cut into lines.
+_HELD_BREAK = "\x00"
+
+
+def split_lines(text: Column) -> Column:
+    """Rows of a CSV text. Line breaks inside quotes don't end a row.
+
+    Every second piece between quotes lies inside them, as a doubled quote opens
+    and closes at once. That fails after a stray quote, so a text with one is cut at each line break.
+    """
+    inside = F.array_join(F.transform(F.split(text, '"'), lambda part, i: F.when(
+        i % 2 == 1, F.replace(part, F.lit("\n"), F.lit(_HELD_BREAK))).otherwise(part)), '"')
+    spans_lines = text.rlike('"[^"]*\n[^"]*"') & ~text.rlike(STRAY_QUOTE) & ~text.contains(_HELD_BREAK)
+    whole = lambda row: F.regexp_replace(row, "\r\\z", "")
+    # The choice stands outside the transforms, which would make it anew for every row.
+    return F.when(spans_lines, F.transform(
+        F.split(inside, "\n"), lambda row: F.replace(whole(row), F.lit(_HELD_BREAK), F.lit("\n"))
+    )).otherwise(F.transform(F.split(text, "\n"), whole))
+
+
 def unquote(field: Column) -> Column:
     """Remove surrounding quotes and undouble inner quotes of a quoted field;
     an unquoted field is returned as it is."""
@@ -78,7 +100,7 @@ def inspect_files(landing_files: DataFrame) -> DataFrame:
                & (F.size(F.split(F.col("file_name"), "/")) == 2))
     text = F.col("content").cast("string")
     body = F.regexp_replace(text, "\r?\n$", "")
-    lines = F.transform(F.split(body, "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
+    lines = split_lines(body)
     files = landing_files.select(
         "file_name", "folder", "received_at", name_ok.alias("_name_ok"),
         F.is_valid_utf8(text).alias("_utf8"), lines.alias("_lines"))

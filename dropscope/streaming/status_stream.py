@@ -13,9 +13,14 @@ row (file and line); its state holds one entry per source row.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dropscope.functions.dates import MICROS_PER_DAY, day_start_micros, parse_change_date
 from dropscope.functions.text import contains_dropout_word, fold_status, normalize_key
@@ -127,3 +132,66 @@ def read_monthly_counts(spark: SparkSession, path: str) -> DataFrame:
         F.sum("changes").alias("changes"))
     return per_student.groupBy("month", "situacao").agg(
         F.sum("changes").alias("changes"), F.count("id_discente").alias("students"))
+
+
+# Arrival times may be this much out of order.
+ARRIVAL_DISORDER = dt.timedelta(hours=1)
+# A month's rows are counted in this many parts, so that no task gets all of a very full month.
+MONTH_PARTS = 16
+_FINALITY = "month date, part int, changes long, late_changes long, final boolean"
+
+
+def last_on_time(month: dt.date, late_after_days: int = LATE_AFTER_DAYS) -> dt.datetime:
+    """The latest arrival (UTC) at which a change of the month can be on time."""
+    following = (month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return (dt.datetime(following.year, following.month, 1, tzinfo=dt.timezone.utc)
+            + dt.timedelta(days=late_after_days - 1))
+
+
+def _count_until_final(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a batch adds to a part of a month, and once, through a timer, that the month is final."""
+    month, part = key
+    counts = [0, 0]
+    if not state.hasTimedOut:
+        for frame in frames:
+            late = int(frame["late"].sum())
+            counts[0] += len(frame) - late
+            counts[1] += late
+    due = int((last_on_time(month) - ARRIVAL_DISORDER).timestamp() * 1000)
+    marked = state.exists and state.get[0]
+    final = not marked and (state.hasTimedOut or state.getCurrentWatermarkMs() > due)
+    state.update((marked or final,))
+    if not marked and not final:
+        state.setTimeoutTimestamp(due)
+    yield pd.DataFrame({"month": [month], "part": [part], "changes": counts[:1], "late_changes": counts[1:], "final": [final]})
+
+
+def start_month_finality(stream: DataFrame, path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Count on-time and late changes per month, and mark each month final once.
+
+    The stream's clock is the arrival time, so a change dated in the future
+    closes nothing. A month is final when the clock passes the last moment at
+    which one of its changes could be on time; a timer in the state then fires,
+    also after a restart. Re-deliveries are recognised until the clock passes
+    them, and later ones are too old to enter the state.
+    """
+    rows = (stream.withWatermark("recorded_at", f"{int(ARRIVAL_DISORDER.total_seconds())} seconds")
+            .dropDuplicates(["src_file", "src_line", "recorded_at"])
+            .withColumn("change_date", parse_change_date("data_alteracao_situacao"))
+            .where("change_date is not null")
+            .select("recorded_at", F.trunc("change_date", "month").alias("month"),
+                    F.pmod(F.xxhash64("src_file", "src_line"), F.lit(MONTH_PARTS)).cast("int").alias("part"),
+                    (~is_on_time()).alias("late")))
+    counts = rows.groupBy("month", "part").applyInPandasWithState(
+        _count_until_final, _FINALITY, "final boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    return _start(counts, path, checkpoint, "append", available_now)
+
+
+def read_month_finality(spark: SparkSession, path: str) -> DataFrame:
+    """month, final_after, changes, late_changes and final for each month seen."""
+    last_day = F.last_day("month")
+    final_after = F.timestamp_micros(day_start_micros(last_day) + LATE_AFTER_DAYS * MICROS_PER_DAY)
+    return (log_table.read_all(spark, path).groupBy("month").agg(
+        F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes"), F.max("final").alias("final"))
+        .select("month", final_after.alias("final_after"), "changes", "late_changes", "final"))
