@@ -95,11 +95,19 @@ class Aligned(NamedTuple):
     link_pair: np.ndarray   # A id * 65536 + B id
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of several ranges, one range after the other, and where each begins among them."""
+    begins = np.cumsum(sizes) - sizes
+    return np.repeat(starts - begins, sizes) + np.arange(sizes.sum()), begins
+
+
 class Aligner:
     """Aligns texts window by window and remembers the windows."""
 
     def __init__(self, folder: str) -> None:
         self._tools = tokenizers(folder)
+        # An id as it is written within a list of A, at its end, within one of B, and at its end.
+        self._names = [str(i) + mark for i in range(len(self._tools.bytes_a)) for mark in ",|,;"]
         self._forget()
 
     def _forget(self) -> None:
@@ -108,31 +116,41 @@ class Aligner:
         self._sizes: list[int] = []
         self._pairs: list[bytes] = []
 
-    def _align(self, window: tuple[bytes, bytes]) -> int:
-        """Number of a new window, whose groups and links are kept under it."""
-        a, b = (np.frombuffer(ids, np.uint16).tolist() for ids in window)
-        bytes_a, bytes_b = self._tools.bytes_a, self._tools.bytes_b
-        i = j = 0
-        groups, links = [], []
-        while i < len(a):
-            first_a, first_b = i, j
-            ahead = len(bytes_a[a[i]]) - len(bytes_b[b[j]])
-            i, j = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead += len(bytes_a[a[i]])
-                    i += 1
-                else:
-                    ahead -= len(bytes_b[b[j]])
-                    j += 1
-            own_a, own_b = a[first_a:i], b[first_b:j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links += [x << 16 | y for x in own_a for y in own_b]
-        self._known[window] = number = len(self._written)
-        self._written.append(";".join(groups))
-        self._sizes.append(len(groups))
-        self._pairs.append(np.array(links, np.uint32).tobytes())
-        return number
+    def _learn(self, windows: dict[tuple[bytes, bytes], int], sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        """Align new windows, given with their number in the block.
+
+        ``sides`` has for A and for B the ids of the block, where its windows
+        start, and which tokens end where one of the other side does.
+        """
+        chosen = np.fromiter(windows.values(), np.int64, len(windows))
+        ids, group, first, size, start = [], [], [], [], []
+        for tokens, cuts, shared in sides:
+            at, begins = _ranges(cuts[chosen], cuts[chosen + 1] - cuts[chosen])
+            ends = np.flatnonzero(shared[at]) + 1
+            ids.append(tokens[at].astype(np.int64))
+            first.append(np.concatenate([[0], ends[:-1]]))
+            size.append(np.diff(ends, prepend=0))
+            group.append(np.repeat(np.arange(len(ends)), size[-1]))
+            start.append(begins)
+        # Each A token goes with all B tokens of its group.
+        links, _ = _ranges(first[1][group[0]], size[1][group[0]])
+        pairs = (np.repeat(ids[0], size[1][group[0]]) << 16 | ids[1][links]).astype(np.uint32).tobytes()
+        per_token = np.concatenate([[0], np.cumsum(size[1][group[0]])])
+        pair_at = (4 * per_token[np.append(start[0], len(ids[0]))]).tolist()
+        # A group is written as its A tokens, then its B tokens.
+        before = np.cumsum(size[0] + size[1]) - size[0] - size[1]
+        names = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        for side in (0, 1):
+            place = np.arange(len(ids[side])) - first[side][group[side]]
+            last = place + 1 == size[side][group[side]]
+            names[before[group[side]] + place + side * size[0][group[side]]] = ids[side] * 4 + 2 * side + last
+        name_at = (np.append(start[0], len(ids[0])) + np.append(start[1], len(ids[1]))).tolist()
+        names = [*map(self._names.__getitem__, names.tolist())]
+        self._known.update(zip(windows, range(len(self._written), len(self._written) + len(windows)), strict=True))
+        self._written += ["".join(names[i:j]) for i, j in zip(name_at[:-1], name_at[1:], strict=True)]
+        self._pairs += [pairs[i:j] for i, j in zip(pair_at[:-1], pair_at[1:], strict=True)]
+        group_at = np.append(group[0], len(size[0]))[np.append(start[0], len(ids[0]))]
+        self._sizes += np.diff(group_at).tolist()
 
     def align(self, texts: list) -> Aligned:
         """Align some texts; those without tokens have no groups and no links.
@@ -154,23 +172,19 @@ class Aligner:
         a, b = (np.fromiter(chain.from_iterable(ids), np.uint16, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
         codes = np.frombuffer(b"".join(raw) + b" ", np.uint8)
         ends_a, ends_b = np.cumsum(tools.sizes_a[a]), np.cumsum(tools.sizes_b[b])
+        in_a, in_b = np.zeros((2, len(codes)), bool)
+        in_a[ends_a], in_b[ends_b] = True, True
         # Tokens of both end here and the next ones start with a space, as every text does.
-        anchor = np.zeros(len(codes), bool)
-        anchor[ends_a] = codes[ends_a] == 32
-        in_b = np.zeros(len(codes), bool)
-        in_b[ends_b] = True
-        anchor &= in_b
-        cuts_a, cuts_b = (2 * np.concatenate([[0], np.flatnonzero(anchor[ends]) + 1]) for ends in (ends_a, ends_b))
-        held_a, held_b = a.tobytes(), b.tobytes()
-        slices = [[ids[i:j] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-                  for ids, cuts in ((held_a, cuts_a), (held_b, cuts_b))]
+        anchor = in_a & in_b & (codes == 32)
+        cuts_a, cuts_b = (np.concatenate([[0], np.flatnonzero(anchor[ends]) + 1]) for ends in (ends_a, ends_b))
+        slices = []
+        for ids, cuts in ((a.tobytes(), (2 * cuts_a).tolist()), (b.tobytes(), (2 * cuts_b).tolist())):
+            slices.append([ids[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)])
         windows = list(zip(*slices, strict=True))
-        known = self._known
-        number = [*map(known.get, windows)]
-        for i, found in enumerate(number):
-            if found is None:
-                window = windows[i]
-                number[i] = known[window] if window in known else self._align(window)
+        new = {window: i for i, window in enumerate(windows) if window not in self._known}
+        if new:
+            self._learn(new, [(a, cuts_a, in_b[ends_a]), (b, cuts_b, in_a[ends_b])])
+        number = [*map(self._known.__getitem__, windows)]
         written = [*map(self._written.__getitem__, number)]
         text_ends = np.cumsum([*map(len, raw)])
         # Windows of text i are those between bounds i and i + 1.
@@ -179,13 +193,12 @@ class Aligner:
         used, place = np.unique(number, return_inverse=True)
         pairs = [self._pairs[i] for i in used]
         counts = np.array([len(p) // 4 for p in pairs], np.int64)
-        starts = np.cumsum(counts) - counts
         size = counts[place]
-        at = np.repeat(starts[place] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        at, _ = _ranges((np.cumsum(counts) - counts)[place], size)
         text = np.repeat(np.arange(len(texts)), np.diff(bounds))
         groups = np.array([self._sizes[i] for i in used], np.int64)[place]
         return Aligned(n_a, n_b, np.bincount(text, groups, len(texts)).astype(np.int64),
-                       [";".join(written[i:j]) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)],
+                       ["".join(written[i:j])[:-1] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)],
                        np.repeat(text, size), np.frombuffer(b"".join(pairs), np.uint32)[at])
 
 
