@@ -31,8 +31,9 @@ RECALL = 0.99
 TOKENS = 64
 #: Close to 1, so that a large group of near copies doesn't multiply on its way down.
 SHARED_CHOICES = 1.25
-#: Buckets up to this size are compared pair by pair; larger ones are split, down to DEPTH.
-BUCKET = 100
+#: Buckets up to this size are compared pair by pair, which takes less time than splitting them; larger ones are
+#: split, down to DEPTH.
+BUCKET = 1000
 DEPTH = 4
 #: Share of equal min-hashes from which a pair is compared exactly: four standard errors below the threshold.
 SKETCH_SHARE = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
@@ -136,8 +137,8 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, size, ids = _sketch_matrix(frame["sketch"]), frame["size"].to_numpy(), frame["set"].to_numpy()
         later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(frame)) - 1
         found = []
-        for at in range(0, len(frame), 500):
-            count = later[at:at + 500]
+        for at in range(0, len(frame), 100):
+            count = later[at:at + 100]
             a = np.repeat(np.arange(at, at + len(count)), count)
             b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
             close = np.minimum(size[a], size[b]) >= SIMILARITY * np.maximum(size[a], size[b])
