@@ -10,6 +10,7 @@ without the other ids.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -26,8 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 #: Bytes of a row group and rows of a page in the files.
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 500
-#: Words remembered by a task; then it forgets all and starts anew.
-REMEMBERED_WORDS = 1_500_000
+#: Words that a worker remembers, some tens of MB; then it forgets those learned last.
+REMEMBERED_WORDS = 700_000
 
 _LATIN = re.compile("[^\x00-įı-ɏ]")
 _LETTERS = "[a-zß-öø-ÿ]+"
@@ -89,7 +90,8 @@ class WordEncoder:
     def encode(self, texts: list) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers, with the end id."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
+            # Frequent words are met early, so the first half is the one to keep.
+            self._known = dict(itertools.islice(self._known.items(), REMEMBERED_WORDS // 2))
         found, known = [], self._known.get
         split: list[list[str]] = []
         for text in texts:
