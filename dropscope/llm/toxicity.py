@@ -5,6 +5,9 @@ labelled ones. Its trie is intersected with the Levenshtein automata of its
 terms; the result is one deterministic automaton that reads every word of a
 text once, whatever the size of the lexicon. A hit counts differently inside
 quotation marks, and by how many other hits lie in the window around it.
+
+Some stems turn up in clean texts now and then, but fill toxic ones. One such
+word says nothing; many of them in a text of that length say a lot.
 """
 
 from __future__ import annotations
@@ -30,8 +33,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 #: Words on either side of a hit that count as its context.
 WINDOW = 8
 QUOTES = [ord(c) for c in "\"“”„«»‹›‘‚"]
-#: Log odds of a text being toxic before labels are seen: none, then by hit.
-PRIOR = np.array([-3.0, 4.0, 1.5, 0.5, 0.3, 1.0])
+#: Log odds of a text being toxic before labels are seen: none, by hit, then by frequent doubtful words.
+PRIOR = np.array([-3.0, 4.0, 1.5, 0.5, 0.3, 1.0, 0.5])
+COUNTS = ("exact", "edited", "quoted", "quoted_edited", "together", "doubtful", "words")
 
 
 class Automaton(NamedTuple):
@@ -40,21 +44,25 @@ class Automaton(NamedTuple):
     classes: np.ndarray   # class of each code point below 65,536
     steps: np.ndarray     # next state
     at_end: np.ndarray    # edits + 1 of the best term that a word ending here matches, or 0
-    anywhere: np.ndarray  # 1 where a stem has been read in full, or 0
+    anywhere: np.ndarray  # 1 where a stem has been read in full, 3 for a doubtful one, or 0
 
 
 class ToxicityModel(NamedTuple):
     automaton: Automaton
     weights: np.ndarray
     terms: tuple[str, ...]
+    usual: float  # share of doubtful words in clean texts
 
 
 def compile_lexicon(terms: list[str]) -> Automaton:
-    """The automaton of all terms; one that ends in ``*`` is a stem and matches exactly."""
+    """The automaton of all terms.
+
+    One that ends in ``*`` is a stem and matches exactly, as does one that ends in ``?``, a doubtful stem.
+    """
     children: list[dict[str, int]] = [{}]
-    allowed, word_end, stem_end = [0], [-1], [False]
+    allowed, word_end, stem_end = [0], [-1], [0]
     for term in terms:
-        letters, stem = term.rstrip("*"), term.endswith("*")
+        letters, stem = term.rstrip("*?"), {"*": 1, "?": 3}.get(term[-1], 0)
         edits = int(not stem and len(letters) >= FUZZY_LENGTH)
         node = 0
         for c in letters:
@@ -64,11 +72,11 @@ def compile_lexicon(terms: list[str]) -> Automaton:
                 children.append({})
                 allowed.append(0)
                 word_end.append(-1)
-                stem_end.append(False)
+                stem_end.append(0)
             node = children[node][c]
         allowed[node] = max(allowed[node], edits)
         if stem:
-            stem_end[node] = True
+            stem_end[node] = stem
         else:
             word_end[node] = edits
     letters = sorted({c for node in children for c in node if ord(c) < 1 << 16})
@@ -108,12 +116,12 @@ def compile_lexicon(terms: list[str]) -> Automaton:
     for state, k in states.items():
         ends = [edits + 1 for node, edits in state if edits <= word_end[node]]
         at_end[k] = min(ends, default=0)
-        anywhere[k] = any(stem_end[node] and not edits for node, edits in state)
+        anywhere[k] = max((stem_end[node] for node, edits in state if not edits), default=0)
     return Automaton(classes, np.array(steps, np.int32), at_end, anywhere)
 
 
 def match_words(codes: np.ndarray, start: np.ndarray, end: np.ndarray, automaton: Automaton) -> np.ndarray:
-    """For each lower-case word: 0 for no match, 1 for an exact one, 2 for one edit."""
+    """For each lower-case word: 0 for no match, 1 for an exact one, 2 for one edit, 3 for a doubtful stem."""
     found = np.zeros(len(start), np.int8)
     word = np.flatnonzero(start < end)
     state = np.ones(len(word), np.int32)
@@ -124,7 +132,7 @@ def match_words(codes: np.ndarray, start: np.ndarray, end: np.ndarray, automaton
         state = automaton.steps[state, kind]
         at += 1
         stem = automaton.anywhere[state] > 0
-        found[word[stem]] = 1
+        found[word[stem]] = automaton.anywhere[state[stem]]
         over = start[word] + at == end[word]
         last = over & ~stem
         found[word[last]] = automaton.at_end[state[last]]
@@ -134,13 +142,14 @@ def match_words(codes: np.ndarray, start: np.ndarray, end: np.ndarray, automaton
 
 
 def hits(texts: list, automaton: Automaton) -> np.ndarray:
-    """Per text: log(1 + exact, one-edit, quoted exact, quoted one-edit hits, most in a window)."""
+    """Per text: exact, one-edit, quoted exact, quoted one-edit hits, most in a window, doubtful ones, words."""
     w = words_of(texts)
     n = len(w.text_start) - 1
     alnum = look_up("isalnum", w.codes)
     # Punctuation around a word isn't part of it.
     spot = np.flatnonzero(alnum)
-    out = np.zeros((n, 5))
+    out = np.zeros((n, len(COUNTS)))
+    out[:, 6] = np.bincount(w.text, minlength=n)
     if not len(spot):
         return out
     at, to = np.searchsorted(spot, w.start), np.searchsorted(spot, w.end)
@@ -148,7 +157,9 @@ def hits(texts: list, automaton: Automaton) -> np.ndarray:
     start = np.where(some, spot[np.minimum(at, len(spot) - 1)], w.start)
     end = np.where(some, spot[to - 1] + 1, w.start)
     kind = match_words(w.lower, start, end, automaton)
-    hit = np.flatnonzero(kind)
+    doubtful = np.flatnonzero(kind == 3)
+    out[:, 5] = np.bincount(w.text[doubtful], minlength=n)
+    hit = np.flatnonzero((kind > 0) & (kind < 3))
     # A hit is quoted if the marks before it in its text are odd in number and one closes it in the window.
     marks = np.isin(w.codes, QUOTES)
     before = np.concatenate([[0], np.cumsum(marks)])
@@ -162,15 +173,27 @@ def hits(texts: list, automaton: Automaton) -> np.ndarray:
     if len(hit):
         first = np.maximum(np.searchsorted(hit, hit - WINDOW), np.searchsorted(text, text))
         np.maximum.at(out[:, 4], text, np.where(quoted, 0, np.arange(len(hit)) - first))
-    return np.log1p(out)
+    return out
+
+
+def evidence(counts: np.ndarray, usual: float) -> np.ndarray:
+    """What ``hits`` say about each text: logarithms of the counts and of the surprise at the doubtful words.
+
+    The surprise is the log likelihood ratio of their number against the
+    number that a clean text of the same length holds on average; a single one is none.
+    """
+    seen, expected = counts[:, 5], np.maximum(counts[:, 6], 1) * usual
+    surprise = np.where(seen > np.maximum(expected, 1), seen * np.log(np.maximum(seen, 1e-9) / expected) - seen + expected, 0)
+    return np.log1p(np.column_stack([counts[:, :5], surprise]))
 
 
 def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
     """Words and stems (``*``) that occur in toxic texts far more often than chance allows.
 
     Words that a chosen term begins, or that begin one, come on top of ``limit``.
+    So do doubtful stems (``?``): clean texts hold them too, but seldom in more than one word.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
+    words = F.array_sort(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
     sample = sample.select("label", words.alias("words"))
     # Near copies of one text would make its own words look telling; they mostly share a min-hash of long words.
     for seed in (1, 2):
@@ -183,8 +206,17 @@ def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
         longer = F.filter("words", lambda w: F.length(w) > size)
         return F.array_distinct(F.transform(longer, lambda w: F.concat(F.substring(w, 1, size), F.lit("*"))))
 
+    def shared_stems(size: int) -> Column:
+        """Stems of two or more different words; these are neighbours, as the words are in order."""
+        def same(w: Column, i: Column) -> Column:
+            before = F.get("words", i - 1)
+            return (F.length(w) > size) & (F.substring(w, 1, size) == F.substring(before, 1, size))
+        again = F.filter("words", same)
+        return F.array_distinct(F.transform(again, lambda w: F.concat(F.substring(w, 1, size), F.lit("?"))))
+
     whole = F.filter("words", lambda w: F.length(w).between(3, 40))
-    counted = (sample.select("label", F.explode(F.concat(whole, *map(stems, STEM_LENGTHS))).alias("term"))
+    terms = F.concat(whole, *map(stems, STEM_LENGTHS), *map(shared_stems, STEM_LENGTHS))
+    counted = (sample.select("label", F.explode(terms).alias("term"))
                .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")))
     totals = sample.agg(F.sum("label"), F.count("*")).first()
     toxic, texts = totals[0] or 0, totals[1]
@@ -192,11 +224,16 @@ def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
         return []
     # How often chance alone would put that many texts on the toxic side, over all terms tried.
     surprise = F.col("toxic") * float(np.log(texts / toxic))
-    rows = (counted.where((F.col("texts") - F.col("toxic") <= 0.03 * F.col("toxic")) & (surprise > 14))
+    clean_share = F.when(F.col("term").endswith("?"), 0.3).otherwise(0.03)
+    rows = (counted.where((F.col("texts") - F.col("toxic") <= clean_share * F.col("toxic")) & (surprise > 14))
             .orderBy(F.desc("toxic"), F.length("term").desc(), "term").limit(20 * limit).collect())
     chosen: list[str] = []
     beside: list[str] = []
+    doubtful: list[str] = []
     for row in sorted(rows, key=lambda r: (-r["toxic"], r["term"].endswith("*"), -len(r["term"]), r["term"])):
+        if row["term"].endswith("?"):
+            doubtful.append(row["term"])
+            continue
         term, same = row["term"], [t for t in chosen if t[:4] == row["term"][:4]]
         covered = any(term.startswith(t.rstrip("*")) or t.startswith(term.rstrip("*")) for t in same)
         if covered and not term.endswith("*"):
@@ -204,7 +241,17 @@ def learn_terms(sample: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
             beside.append(term)
         elif not covered and len(chosen) < limit:
             chosen.append(term)
-    return chosen + beside
+    # A doubtful stem takes the place of rarer terms that it begins.
+    texts_with = {row["term"]: row["toxic"] for row in rows}
+    some: list[str] = []
+    for stem in doubtful:
+        related = [t for t in [*chosen, *beside, *some]
+                   if t.startswith(stem[:-1]) or stem.startswith(t.rstrip("*?"))]
+        if len(some) < limit and all(t not in some and texts_with[t] < texts_with[stem] for t in related):
+            chosen = [t for t in chosen if t not in related]
+            beside = [t for t in beside if t not in related]
+            some.append(stem)
+    return chosen + beside + some
 
 
 def fit_weights(found: np.ndarray, labels: np.ndarray, strength: float = 0.5) -> np.ndarray:
@@ -241,17 +288,16 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in chunks(frame["text"].tolist()):
-                found = pd.DataFrame(hits(frame["text"].iloc[part].tolist(), automaton), columns=list("abcde"))
+                found = pd.DataFrame(hits(frame["text"].iloc[part].tolist(), automaton), columns=list(COUNTS))
                 yield found.assign(label=frame["label"].iloc[part].to_numpy())
 
-    counts = (sample.mapInPandas(extract, "a double, b double, c double, d double, e double, label int")
-              .groupBy(*"abcde").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).toPandas())
-    counts = counts.sort_values(list("abcde"))
-    found = np.repeat(counts[list("abcde")].to_numpy(), 2, axis=0)
-    times = np.stack([counts["toxic"], counts["texts"] - counts["toxic"]], axis=1).ravel().astype(int)
-    labels_of = np.tile([1.0, 0.0], len(counts))
-    return ToxicityModel(automaton, fit_weights(np.repeat(found, times, axis=0), np.repeat(labels_of, times)),
-                         tuple(terms))
+    # At most ``rows`` rows of numbers.
+    counts = sample.mapInPandas(extract, ", ".join(f"{c} double" for c in COUNTS) + ", label int").toPandas()
+    counts = counts.sort_values([*COUNTS, "label"])
+    clean = counts[counts["label"] == 0]
+    usual = float((clean["doubtful"].sum() + 0.5) / (clean["words"].sum() + 1000))
+    found = evidence(counts[list(COUNTS)].to_numpy(), usual)
+    return ToxicityModel(automaton, fit_weights(found, counts["label"].to_numpy(float)), tuple(terms), usual)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
@@ -259,7 +305,8 @@ def score(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         texts = texts.tolist()
-        found = np.vstack([np.zeros((0, 5)), *(hits(texts[part], model.automaton) for part in chunks(texts))])
+        counts = [hits(texts[part], model.automaton) for part in chunks(texts)]
+        found = evidence(np.vstack([np.zeros((0, len(COUNTS))), *counts]), model.usual)
         return pd.Series(1 / (1 + np.exp(-np.clip(model.weights[0] + found @ model.weights[1:], -30, 30))))
 
     return scored.asNondeterministic()(text)

@@ -260,3 +260,42 @@ def test_misspelled_word_beside_its_stem(spark):
     assert any(t.endswith("*") and "stupid".startswith(t[:-1]) for t in terms)
     counts = toxicity.hits(["you st0pid", "you stpid", "you stupid", "you study"], toxicity.compile_lexicon(terms))
     assert (counts > 0)[:, :2].tolist() == [[False, True], [False, True], [True, False], [False, False]]
+
+
+def test_doubtful_stem(spark):
+    """Made-up texts: clean ones hold a word of the stem now and then, toxic ones are full of them."""
+    rng = np.random.default_rng(17)
+    rows = []
+    for i in range(400):
+        toxic = i % 8 == 1
+        words = _text(rng, 60).split()
+        for k in range(6 if toxic else i % 5 == 0):
+            words[9 * k] = "grobian" + "".join(rng.choice(list("abcdefgh"), 3))
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
+    assert model.terms == ("grobian?",)
+    texts = [" ".join(r[1].split()[:60]) for r in rows[:80]] + [None, "", "grobianabc"]
+    scores = [r[0] for r in spark.createDataFrame(list(enumerate(texts)), "i int, text string").orderBy("i")
+              .select(toxicity.score(F.col("text"), model)).collect()]
+    assert [x >= 0.3 for x in scores] == [i % 8 == 1 for i in range(80)] + [False] * 3
+
+
+def test_hits_count_one_edit_words_like_brute_force():
+    """Every word within one edit of a term is found, and no other."""
+    rng = np.random.default_rng(18)
+    terms = ["clown", "scumbag", "bad"]
+    words = ["".join(rng.choice(list("clowns"), rng.integers(3, 8))) for _ in range(3000)] + ["scumbg", "bat", "bad"]
+    words += [w[:k] + c + w[k + d:] for w in terms for k in range(len(w) + 1) for c in ("", "x", "o") for d in (0, 1, 2)]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    counts = toxicity.hits(words, toxicity.compile_lexicon(terms))
+    nearest = [min(edits(w, t) if len(t) >= toxicity.FUZZY_LENGTH else 2 * (w != t) for t in terms) for w in words]
+    assert [(int(c[0]), int(c[1])) for c in counts] == [(int(n == 0), int(n == 1)) for n in nearest]
