@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import collections
+import math
 import os
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -52,8 +53,8 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     links = [sum(i != j and bool(a) and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets))
              for i, a in enumerate(sets)]
     got = similarity_join.near_duplicates(docs).collect()
-    assert (collections.Counter((r["doc_id"], r["n_links"]) for r in got)
-            == collections.Counter((i, n) for (i, _), n in zip(rows, links, strict=True)))
+    assert (Counter((r["doc_id"], r["n_links"]) for r in got)
+            == Counter((i, n) for (i, _), n in zip(rows, links, strict=True)))
     classes = {r["doc_id"]: r["class_id"] for r in got if r["doc_id"] is not None}
     assert classes[20] == classes[21] == 0 and classes[22] == 3 and classes[27] == 26 and classes[23] == 23
     kept = similarity_join.one_of_each(docs)
@@ -75,8 +76,8 @@ def test_exact_links_of_a_large_group():
 def test_repeated_passages_match_all_windows(docs, empty):
     rows = docs.collect()
     data = [(r["text"] or "").encode() for r in rows]
-    seen = collections.Counter(d[p:p + 200] for d in data for p in range(len(d) - 199))
-    want = collections.Counter()
+    seen = Counter(d[p:p + 200] for d in data for p in range(len(d) - 199))
+    want = Counter()
     for row, d in zip(rows, data, strict=True):
         gone = np.zeros(len(d), bool)
         for p in range(len(d) - 199):
@@ -85,7 +86,7 @@ def test_repeated_passages_match_all_windows(docs, empty):
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[row["doc_id"], len(d), int(gone.sum()), runs, np.frombuffer(d, np.uint8)[~gone].tobytes()] += 1
     got = repeated_passages.without_repeats(docs).collect()
-    assert collections.Counter((*r[:4], bytes(r["kept"])) for r in got) == want
+    assert Counter((*r[:4], bytes(r["kept"])) for r in got) == want
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
@@ -156,7 +157,7 @@ def test_nearest_vectors_match_all_pairs(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(held)]
     rows += [(500, None), (501, [0.0] * 16), (502, [float("nan")] * 16), (503, [1.0]), (None, [1.0] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("x"))
-    got = collections.defaultdict(list)
+    got = defaultdict(list)
     for r in vector_search.nearest(table, "vec_id % 50 = 0").orderBy("query_id", "rank").collect():
         got[r["query_id"]].append(r["vec_id"])
     unit = held.astype(float) / np.linalg.norm(held.astype(float), axis=1, keepdims=True)
@@ -202,6 +203,57 @@ def test_short_items_are_found_whole():
         assert [[f[0] for f in row] for row in found] == [[1], [], [], [2] if len(chosen) > 1 else [], []]
 
 
+def _plain_leaks(texts, items):
+    """Full BM25 of every passage against every item, one word at a time."""
+    d = decontamination
+    split = {i: t.lower().split() for i, t in items}
+    mean = sum(map(len, split.values())) / len(split)
+    holding = Counter(w for words in split.values() for w in set(words))
+    found = {}
+    for i, own in split.items():
+        norm = d.K1 * (1 - d.B + d.B * len(own) / mean)
+        weight = {w: math.log(1 + (len(split) - holding[w] + 0.5) / (holding[w] + 0.5)) * n * (d.K1 + 1) / (n + norm)
+                  for w, n in Counter(own).items()}
+        stride = 64
+        while stride < len(own):
+            stride *= 2
+        cut = len(own) - max(d.ANSWER_WORDS, len(own) // 4)
+        for k, text in enumerate(texts):
+            words = text.lower().split()
+            for at in range(0, len(words), stride):
+                passage = words[at:at + 2 * stride]
+                score = sum(x for w, x in weight.items() if w in set(passage)) / sum(weight.values())
+                triples = set(zip(passage, passage[1:], passage[2:], strict=False))
+                shares = [sum(t in triples for t in part) / len(part)
+                          for part in (list(zip(x, x[1:], x[2:], strict=False)) for x in (own[:cut], own[cut:]))]
+                if score >= d.THRESHOLD and min(shares) >= d.OVERLAP:
+                    found[k, i] = max(found.get((k, i), 0), round(score, 9))
+    return found
+
+
+def test_leak_scores_equal_full_bm25(spark):
+    """Neither dividing the items nor one very long item among them changes a score."""
+    rng = np.random.default_rng(19)
+    common = _text(rng, 40).split()
+    items = [(i, " ".join(rng.permutation(_text(rng, 20).split() + list(rng.choice(common, 10))))) for i in range(80)]
+    items.append((80, _text(rng, 900)))
+    texts = []
+    for i, item in items:
+        words = item.split()
+        for _ in range(i % 9):  # blur some copies, up to beyond recognition
+            words[rng.integers(0, len(words))] = str(rng.choice(common))
+        texts.append(" ".join([_text(rng, int(rng.integers(1, 150))), *words, _text(rng, 30)]))
+    plain = _plain_leaks(texts, items)
+    assert 40 < len(plain) < 80
+    table = spark.createDataFrame(items, "item_id long, text string")
+    for most in (1000, decontamination.INDEX_WORDS):
+        found = {}
+        for index in decontamination.indexes(table, most):
+            for k, rows in enumerate(decontamination.search(texts, index)):
+                found.update({(k, r[0]): round(r[1], 9) for r in rows})
+        assert found == plain
+
+
 def test_personal_data_spans(spark, docs):
     model = personal_data.train(personal_data.labelled_table(spark))
     got = {r["doc_id"]: r["found"] for r in docs.select(
