@@ -460,10 +460,8 @@ def precision_recall_by_threshold(spark: SparkSession, folder: str) -> DataFrame
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:
     r = _records(spark, folder)
-    cohort = stu.student_cohort(r.student_records)
-    rows = enr.cohort_enrolment_rows(r.enrolment_rows, r.student_records)
-    status_rows = st.cohort_status_rows(r.status_changes, r.student_records)
-    labelled = feat.labelled_features(cohort, rows, status_rows, keep=("status", "id_curso"))
+    inputs = feat.feature_inputs(r.student_records, r.enrolment_rows, r.status_changes)
+    labelled = feat.labelled_features(*inputs, keep=("status", "id_curso"))
     return mdl.active_candidates(labelled)
 
 

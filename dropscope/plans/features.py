@@ -5,7 +5,8 @@ aggregated once by (student, section) into outcome flags, grade sum and
 count, first absence count and make-up sum, and then once by student; status
 changes are aggregated once by student. Both results join the cohort on the
 student key. Exact distinct counts therefore never need an expand step and
-each grouping combines partially on the map side.
+each grouping combines partially on the map side. The cohort is worked out once:
+its left joins leave out the aggregates of all other students.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from dropscope.functions.text import (
     OUTCOME_CATEGORIES, dropout_flag, parse_int, t_text_flag)
-from dropscope.plans.enrolments import cohort_enrolment_rows
-from dropscope.plans.status import cohort_status_rows
+from dropscope.plans.enrolments import distinct_typed_enrolments
+from dropscope.plans.status import status_periods
 from dropscope.plans.students import student_cohort
 
 AS_OF_YEAR = 2025
@@ -30,6 +31,8 @@ ENROLMENT_FEATURES = (
 FEATURE_COLUMNS = (
     "id_discente", "sexo", "raca", "ano_nascimento", "ano_ingresso", "periodo_ingresso",
     "cotista", "idade", *ENROLMENT_FEATURES, "semestres_cursados")
+ENROLMENT_INPUTS = ("id_discente", "id_turma", "categoria", "media_final", "numero_total_faltas",
+                    "reposicao", "src_file", "src_line")
 LABEL = "aluno_evadio"
 TRAINING_COLUMNS = (*FEATURE_COLUMNS, LABEL)
 
@@ -109,17 +112,18 @@ def features_from(cohort: DataFrame, enrolments: DataFrame, status_rows: DataFra
         *([] if "id_curso" not in cohort.columns else [F.col("id_curso")]))
 
 
-def _inputs(student_records, enrolment_rows, status_changes):
-    cohort = student_cohort(student_records)
-    enrolments = cohort_enrolment_rows(enrolment_rows, student_records)
-    status_rows = cohort_status_rows(status_changes, student_records)
-    return cohort, enrolments, status_rows
+def feature_inputs(student_records: DataFrame, enrolment_rows: DataFrame,
+                   status_changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cohort, and the enrolment rows and status periods of all students."""
+    enrolments = distinct_typed_enrolments(enrolment_rows, ENROLMENT_INPUTS)
+    return (student_cohort(student_records), enrolments.where(F.col("id_discente").isNotNull()),
+            status_periods(status_changes))
 
 
 def student_features(student_records: DataFrame, enrolment_rows: DataFrame,
                      status_changes: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """One feature row per cohort student."""
-    cohort, enrolments, status_rows = _inputs(student_records, enrolment_rows, status_changes)
+    cohort, enrolments, status_rows = feature_inputs(student_records, enrolment_rows, status_changes)
     return features_from(cohort, enrolments, status_rows, as_of_year).select(*FEATURE_COLUMNS)
 
 
@@ -151,7 +155,7 @@ def labelled_features(cohort: DataFrame, enrolments: DataFrame, status_rows: Dat
 def training_table(student_records: DataFrame, enrolment_rows: DataFrame,
                    status_changes: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Labelled, null-free training rows, one per usable cohort student."""
-    cohort, enrolments, status_rows = _inputs(student_records, enrolment_rows, status_changes)
+    cohort, enrolments, status_rows = feature_inputs(student_records, enrolment_rows, status_changes)
     return labelled_features(cohort, enrolments, status_rows, as_of_year)
 
 

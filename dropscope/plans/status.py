@@ -40,6 +40,17 @@ def period_key(year_col: str, term_col: str) -> F.Column:
                        F.coalesce(strip(term_col), F.lit(MISSING_PART)))
 
 
+def status_periods(status_changes: DataFrame) -> DataFrame:
+    """Student key and period of every status change.
+
+    Rows delivered twice stay, as distinct counts don't need them removed.
+    """
+    return status_changes.select(
+        normalize_key("id_discente").alias("id_discente"),
+        period_key("ano_alteracao_situacao", "periodo_alteracao_situacao").alias("semestre")
+    ).where(F.col("id_discente").isNotNull())
+
+
 def cohort_status_rows(status_changes: DataFrame, student_records: DataFrame) -> DataFrame:
     """Cohort status changes, each source row once, with folded status, period
     key, parsed change date and parsed year and term."""
