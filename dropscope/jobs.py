@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dropscope.operators.metrics import (
     classification_report, confusion_matrix, precision_recall_at)
+from dropscope.operators.tree_contributions import saved_trees
 from dropscope.plans import enrolments as enr
 from dropscope.plans import features as feat
 from dropscope.plans import landed, linkage
@@ -403,8 +404,9 @@ _MODELS_LOCK = threading.Lock()
 class _Fitted:
     """A trained model with the persisted training rows it came from."""
 
-    def __init__(self, model, training, train, test):
-        self.model, self.training, self.train, self.test = model, training, train, test
+    def __init__(self, model, path, training, train, test):
+        self.model, self.path = model, path
+        self.training, self.train, self.test = training, train, test
 
 
 def fitted_dropout_model(spark: SparkSession, folder: str, kind: str = "forest") -> _Fitted:
@@ -423,7 +425,7 @@ def fitted_dropout_model(spark: SparkSession, folder: str, kind: str = "forest")
         train, test = mdl.split_sides(training)
         model = mdl.train_model(training, train, kind)
         model.save(base + "/model")
-        fitted = _Fitted(model, training, train, test)
+        fitted = _Fitted(model, base + "/model", training, train, test)
         _MODELS[key] = fitted
         return fitted
 
@@ -524,7 +526,7 @@ def admission_year_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def per_student_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Per-feature contributions for active students at or above 0.5 risk."""
     f = fitted_dropout_model(spark, folder)
-    return mdl.occlusion_contributions(f.model, _candidates(spark, folder))
+    return mdl.risk_contributions(f.model, saved_trees(spark, f.path + "/classifier"), _candidates(spark, folder))
 
 
 def same_person_candidates(spark: SparkSession, folder: str) -> DataFrame:

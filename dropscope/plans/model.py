@@ -8,9 +8,12 @@ student key, so it is the same on every run and every partitioning.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel,
     RandomForestClassifier)
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from dropscope.functions.text import strip
 from dropscope.operators.metrics import accuracy, classification_report
 from dropscope.operators.ranking import rank_within
+from dropscope.operators.tree_contributions import Tree, contributions
 from dropscope.plans.features import LABEL
 
 CATEGORICAL = ("sexo", "raca")
@@ -328,37 +332,34 @@ def cross_validated_grid(training: DataFrame, train: DataFrame, num_trees=(50, 1
     return per_point.withColumn("best", F.row_number().over(best) == 1)
 
 
-def occlusion_contributions(model: DropoutModel, rows: DataFrame,
-                            min_probability: float = 0.5) -> DataFrame:
-    """Per-feature contributions to each row's dropout probability.
+def risk_contributions(model: DropoutModel, trees: list[Tree], rows: DataFrame,
+                       min_probability: float = 0.5) -> DataFrame:
+    """What each feature adds to a row's dropout probability, largest first.
 
-    A feature's contribution is the row's probability minus the probability
-    with that feature replaced by its train mean, so the model is queried
-    once per (row, feature) pair. The expansion is a fixed factor (one copy
-    per model feature plus the original), and the per-row window that pairs
-    each copy with its original spans exactly those copies. Only rows whose
-    probability is at least ``min_probability`` are reported.
+    The contributions of a row are exact Shapley values: with the mean
+    probability they add up to the row's own. Only rows whose probability is
+    at least ``min_probability`` are explained. ``trees`` are the model's.
     """
     feats = list(model.features)
-    encoded = model.prep.encode(rows.select("id_discente", *feats))
-    copies = encoded.select(
-        "id_discente", *feats,
-        F.explode(F.array(F.lit(None).cast("string"), *[F.lit(f) for f in feats]))
-        .alias("feature"))
-    value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in feats])
-    occluded = copies.select(
-        "id_discente", "feature", value.alias("value"),
-        *[F.when(F.col("feature") == f, F.lit(model.prep.stats[f][0]))
-          .otherwise(F.col(f).cast("double")).alias(f) for f in feats])
-    scored = model.classifier.transform(
-        _assembled(model.prep.scale(occluded, model.features), model.features))
-    prob = vector_to_array("probability")[1]
-    per_row = Window.partitionBy("id_discente")
-    with_base = scored.select("id_discente", "feature", "value", prob.alias("_p")).withColumn(
-        "probability", F.max(F.when(F.col("feature").isNull(), F.col("_p"))).over(per_row))
-    contributions = (with_base.where(F.col("feature").isNotNull()
-                                     & (F.col("probability") >= min_probability))
-                     .withColumn("contribution", F.col("probability") - F.col("_p")))
-    order = Window.partitionBy("id_discente").orderBy(F.desc(F.abs("contribution")), "feature")
-    return contributions.select("id_discente", "probability", "feature", "value",
-                                "contribution", F.row_number().over(order).alias("rank"))
+    risky = model.score(rows).where(F.col("probability") >= min_probability)
+    encoded = model.prep.encode(risky.select("id_discente", "probability", *feats))
+    scaled = model.prep.scale(encoded.select(
+        "id_discente", "probability", *[F.col(f).cast("double").alias("_" + f) for f in feats], *feats), feats)
+    names = np.array(feats)
+
+    def explained(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found, mean = contributions(frame[feats].to_numpy(float), trees)
+            by_name = np.broadcast_to(np.argsort(np.argsort(names)), found.shape)
+            order = np.lexsort((by_name, -np.abs(found)), axis=1)
+            yield pd.DataFrame({
+                "id_discente": np.repeat(frame["id_discente"].to_numpy(), len(feats)),
+                "probability": np.repeat(frame["probability"].to_numpy(), len(feats)),
+                "mean_probability": mean,
+                "feature": names[order].ravel(),
+                "value": np.take_along_axis(frame[["_" + f for f in feats]].to_numpy(float), order, 1).ravel(),
+                "contribution": np.take_along_axis(found, order, 1).ravel(),
+                "rank": np.tile(np.arange(1, len(feats) + 1), len(frame))})
+
+    return scaled.mapInPandas(explained, "id_discente string, probability double, mean_probability double, "
+                                         "feature string, value double, contribution double, rank int")

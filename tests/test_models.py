@@ -133,3 +133,13 @@ def test_precision_recall_grid_matches_brute_force(spark, medium, fitted):
         assert r["recall"] == pytest.approx(true_pos / positives if positives else 0.0)
     assert all(a["flagged"] >= b["flagged"] and a["recall"] >= b["recall"]
                for a, b in zip(grid, grid[1:]))
+
+
+def test_contributions_add_up_to_the_probability(spark, medium, fitted):
+    rows = jobs.per_student_explanations(spark, medium).toPandas()
+    assert len(rows) and (rows["probability"] >= 0.5).all()
+    for _, one in rows.groupby("id_discente"):
+        assert sorted(one["feature"]) == sorted(fitted.model.features)
+        total = one["mean_probability"].iloc[0] + one["contribution"].sum()
+        assert abs(total - one["probability"].iloc[0]) < 1e-9
+        assert one.sort_values("rank")["contribution"].abs().is_monotonic_decreasing
