@@ -143,3 +143,11 @@ def test_contributions_add_up_to_the_probability(spark, medium, fitted):
         total = one["mean_probability"].iloc[0] + one["contribution"].sum()
         assert abs(total - one["probability"].iloc[0]) < 1e-9
         assert one.sort_values("rank")["contribution"].abs().is_monotonic_decreasing
+
+
+def _reads(frame, table):
+    return any(f"/{table}.parquet" in file for file in frame.inputFiles())
+
+
+def test_scaler_reads_the_written_training_table(spark, medium):
+    assert not _reads(jobs.standard_scale(spark, medium), "enrolment_rows")
