@@ -151,3 +151,16 @@ def _reads(frame, table):
 
 def test_scaler_reads_the_written_training_table(spark, medium):
     assert not _reads(jobs.standard_scale(spark, medium), "enrolment_rows")
+
+
+def test_early_warning_model_trains_on_written_rows(spark, medium, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    def train(training, rows, *_, **__):
+        assert not _reads(rows, "enrolment_rows")
+        raise Trained
+
+    monkeypatch.setattr(mdl, "train_model", train)
+    with pytest.raises(Trained):
+        jobs.early_warning_model(spark, medium)
