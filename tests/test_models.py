@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dropscope import jobs
+from dropscope.operators.tree_contributions import Tree
 from dropscope.plans import features as feat
 from dropscope.plans import model as mdl
 
@@ -164,3 +166,9 @@ def test_early_warning_model_trains_on_written_rows(spark, medium, monkeypatch):
     monkeypatch.setattr(mdl, "train_model", train)
     with pytest.raises(Trained):
         jobs.early_warning_model(spark, medium)
+
+
+def test_explanations_are_dealt_to_several_tasks(fitted):
+    leaf = Tree(np.array([-1]), np.array([-1]), np.array([-1]), np.array([np.nan]), np.array([1.0]), np.array([0.5]))
+    explained = mdl.risk_contributions(fitted.model, [leaf], fitted.test.coalesce(1), min_probability=0.0)
+    assert explained.select(F.spark_partition_id()).distinct().count() > 1
