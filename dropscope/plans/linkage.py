@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from dropscope.functions.text import fold_status, normalize_key, parse_int
 from dropscope.plans.students import current_rows, dropout_label
+from dropscope.session import run_dir
+from dropscope.sources.tables import stored
 
 #: An id number given with more birth dates than this isn't one person's, such as a number of zeros.
 MOST_BIRTH_DATES = 3
@@ -47,18 +49,22 @@ def compared_fields(registration_forms: DataFrame) -> DataFrame:
     """
     name = lambda c: F.regexp_replace(fold_status(c), " +", " ")
     known = lambda c: F.when(c != "", c)
-    words = F.split(name("nome"), " ")
+    # Columns of their own, so that each name is cleaned once and not for every field taken from it.
+    cleaned = registration_forms.select("id_discente", "data_nascimento", "documento_hash",
+                                        F.split(name("nome"), " ").alias("words"), name("nome_mae").alias("mother"))
+    words = F.col("words")
     date = F.col("data_nascimento")
     day, month = F.day(date), F.month(date)
-    forms = registration_forms.select(
+    forms = cleaned.select(
         normalize_key("id_discente").alias("id_discente"),
         known(words[0]).alias("first_name"),
         known(F.array_join(F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0))), " ")).alias("middle_names"),
         F.when(F.size(words) > 1, known(F.element_at(words, -1))).alias("last_name"),
-        known(name("nome_mae")).alias("mother"), date.alias("birth_date"), F.col("documento_hash").alias("id_number"),
+        known(F.col("mother")).alias("mother"), date.alias("birth_date"), F.col("documento_hash").alias("id_number"),
         F.concat_ws("-", F.year(date), F.least(day, month), F.greatest(day, month)).alias("birth_key"))
     forms = forms.withColumn("birth_key", F.when(F.col("birth_date").isNotNull(), F.col("birth_key")))
-    return _with_own_numbers(forms.where("id_discente is not null").distinct())
+    forms = forms.where("id_discente is not null").distinct()
+    return _with_own_numbers(stored(forms, run_dir(registration_forms.sparkSession, "linkage", "cleaned")))
 
 
 def _blocking_keys() -> Column:
@@ -151,8 +157,10 @@ def same_person_candidates(registration_forms: DataFrame, min_probability: float
 
     Each pair is reported once, with its likeliest forms.
     """
-    forms = compared_fields(registration_forms)
-    pairs = compared_pairs(forms)
+    # Both are read many times below.
+    path = run_dir(registration_forms.sparkSession, "linkage")
+    forms = stored(compared_fields(registration_forms), path + "/forms")
+    pairs = stored(compared_pairs(forms), path + "/pairs")
     # At most a few hundred different sets of outcomes exist, however many pairs there are.
     found = pairs.groupBy(*FIELDS).agg(F.count("*").alias("n")).collect()
     patterns = [(tuple(r[f] for f in FIELDS), float(r["n"])) for r in found]

@@ -49,6 +49,13 @@ def test_people_are_found_without_their_id_number(spark, medium):
     assert len(pairs) > 50 and len(pairs & found) >= 0.95 * len(pairs)
 
 
+def test_names_are_cleaned_once(spark, small):
+    """What counts the fields reads written rows, so that it doesn't clean the names of all forms again."""
+    forms = spark.read.parquet(f"{small}/registration_forms.parquet")
+    read = linkage.compared_fields(forms).inputFiles()
+    assert read and not set(read) & set(forms.inputFiles())
+
+
 def test_returns_need_a_later_admission(spark):
     row = lambda key, year, term, status="CANCELADO", course=1, level="GRADUAÇÃO": {
         "id_discente": key, "ano_ingresso": year, "periodo_ingresso": term, "status": status, "id_curso": course, "nivel_ensino": level}
