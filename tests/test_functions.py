@@ -83,3 +83,10 @@ def test_rounding_is_half_even_on_scaled_value(spark):
     from dropscope.plans.features import round2
     got = _one(spark, round2(F.col("x")), [6.125, 1.015, 2.5, 0.0], "x double")
     assert got == [6.12, 1.01, 2.5, 0.0]
+
+
+def test_folding_looks_for_long_expansions_in_few_texts(spark):
+    """Only texts that aren't ASCII after the first step are searched for the many characters that expand."""
+    assert _one(spark, text.fold_ascii("s"), ["ASCII", "Concluído", "ﬁm", "\U0001f600ﬁ", "\U0001f600", None]) == [
+        "ASCII", "Concluido", "fim", "fi", "", None]
+    assert text.fold_ascii("s")._jc.toString().count("x00-") > 1
