@@ -111,17 +111,20 @@ def section_capacity_use(sections: DataFrame, enrolment_rows: DataFrame) -> Data
         F.when(cap.isNotNull(), students > cap).alias("over_capacity"))
 
 
-def approx_students_per_section(enrolment_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows per section and a HyperLogLog++ estimate of its distinct students.
+def approx_students_per_section(enrolment_rows: DataFrame, log_size: int = 14) -> DataFrame:
+    """Rows per section and a HyperLogLog estimate of its distinct students.
 
     The sketch merges map-side, so the hot section costs one small sketch
-    per task rather than an exact distinct set.
+    per task rather than an exact distinct set. A sketch grows with its number
+    of students up to 2 ** ``log_size`` registers (a standard error of 0.8% with
+    14), so the many small sections take little memory.
     """
+    key = normalize_key("discente")
     keyed = enrolment_rows.where(F.col("id_turma").isNotNull()).select(
-        "id_turma", normalize_key("discente").alias("k"))
+        "id_turma", F.when(key.isNotNull(), F.xxhash64(key)).alias("k"))
     return keyed.groupBy("id_turma").agg(
         _count().alias("rows"),
-        F.approx_count_distinct("k", rsd).alias("students_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("k", F.lit(log_size))).alias("students_approx"))
 
 
 def approx_grade_quantiles_by_course(enrolment_rows: DataFrame, sections: DataFrame,

@@ -13,9 +13,12 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from dropscope import jobs
+from dropscope.functions.text import normalize_key
 from dropscope.plans.reference_sql import ALL_ENROLMENTS, WS
+from dropscope.plans.sections import approx_students_per_section
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -49,6 +52,20 @@ def test_students_per_section_estimate_within_bounds(spark, duck, folder):
         assert abs(r["students_approx"] - students) <= allowed, (r, students)
 
 
+def test_small_sections_take_small_sketches(spark, folder):
+    """Sketches of full size for each section, as columns of a hash table, would fill a task's memory."""
+    plan = jobs.approx_students_per_section(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
+
+
+def test_sections_without_any_key_have_no_students(spark):
+    rows = spark.createDataFrame([(1, None), (1, " "), (2, "D1"), (2, " d1 "), (None, "D2")], "id_turma long, discente string")
+    got = {tuple(r) for r in approx_students_per_section(rows).collect()}
+    exact = {(r[0], r[1], r[2]) for r in rows.where("id_turma is not null").select("id_turma", normalize_key("discente").alias("k"))
+             .groupBy("id_turma").agg(F.count("*"), F.count_distinct("k")).collect()}
+    assert got == exact
+
+
 def test_grade_quartiles_are_grades_of_nearby_rank(spark, duck, folder):
     grades: dict = {}
     for course, grade in duck.execute(f"""
