@@ -10,6 +10,9 @@ from dropscope import jobs
 from dropscope.operators.tree_contributions import Tree
 from dropscope.plans import features as feat
 from dropscope.plans import model as mdl
+from dropscope.plans import timeline as tl
+from dropscope.streaming import log_table
+from tests.records import enrolments
 
 LABEL = feat.LABEL
 
@@ -168,6 +171,33 @@ def test_early_warning_model_trains_on_written_rows(spark, medium, monkeypatch):
         jobs.early_warning_model(spark, medium)
 
 
+def test_risk_history_reads_the_enrolment_rows_once_for_all_extracts(spark, medium, fitted, monkeypatch):
+    class Scored(Exception):
+        pass
+
+    def write(scored, *_):
+        assert not _reads(scored, "enrolment_rows") and not _reads(scored, "status_changes")
+        raise Scored
+
+    monkeypatch.setattr(log_table, "write_batch", write)
+    with pytest.raises(Scored):
+        jobs.dropout_risk_history(spark, medium)
+
+
+def test_parts_by_term_give_the_features_as_of_each_term(spark):
+    # Grade, absences and term of one student's rows in one section.
+    rows = [("5,0", "4", "2018", "2"), ("7,0", "1", "2018", "1"), ("9,0", None, "2020", "1"), ("1,0", "9", None, "1")]
+    taken = enrolments(spark, [{"discente": "a", "id_turma": 1, "descricao": "APROVADO", "media_final": grade,
+                                "numero_total_faltas": absences, "ano": year, "periodo": term}
+                               for grade, absences, year, term in rows])
+    parts = tl.parts_by_term(taken, [20181, 20191, 20201])
+    found = {}
+    for term in (20181, 20191, 20201):
+        row = feat.merged_aggregates(parts.where(F.col("known_from") <= term)).first()
+        found[term] = (row["disciplinas_cursadas"], row["media_final_geral"], row["total_faltas"])
+    assert found == {20181: (1, 7.0, 1.0), 20191: (1, 6.0, 4.0), 20201: (1, 7.0, 4.0)}
+
+
 def test_explanations_are_dealt_to_several_tasks(fitted):
     leaf = Tree(np.array([-1]), np.array([-1]), np.array([-1]), np.array([np.nan]), np.array([1.0]), np.array([0.5]))
     explained = mdl.risk_contributions(fitted.model, [leaf], fitted.test.coalesce(1), min_probability=0.0)
